@@ -23,6 +23,7 @@ from riskflow.operators.readings import (
 from riskflow.operators.policies import null_outside_range
 from riskflow.operators.risk import device_risk_summary as summarize_devices
 from riskflow.operators.risk import rank_devices
+from riskflow.plans import duckdb_text as sql
 from riskflow.plans.inputs import fresh_store, read_input
 
 BRONZE_TABLE = "bronze_telematics_events"
@@ -207,3 +208,149 @@ def layer_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             "fact_readings": add_event_date(silver),
         }
     )
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------
+
+# Bronze readings: sentinel dropped, time backfilled, positions split, numbers only.
+BRONZE_READINGS_SQL = f"""
+WITH named AS (
+    SELECT deviceId AS device_id,
+           COALESCE({sql.ms_truncated('timeMili')}, {sql.text_epoch_ms('"timestamp"')}) AS "timestamp",
+           variable AS PID, value AS txt, alarmClass AS alarm_class
+    FROM telemetry_raw
+    WHERE variable IS NOT NULL AND variable <> 'PIDNameNotAvailable'
+), candidates AS (
+    SELECT device_id, "timestamp", PID, txt, alarm_class FROM named WHERE PID <> 'POSITION'
+    UNION ALL SELECT device_id, "timestamp", 'POSITION_LAT', string_split(txt, ',')[1], alarm_class FROM named WHERE PID = 'POSITION'
+    UNION ALL SELECT device_id, "timestamp", 'POSITION_LON', string_split(txt, ',')[2], alarm_class FROM named WHERE PID = 'POSITION'
+    UNION ALL SELECT device_id, "timestamp", 'POSITION_ALT', string_split(txt, ',')[3], alarm_class FROM named WHERE PID = 'POSITION'
+)
+SELECT device_id, "timestamp", PID, {sql.number('txt')} AS value, alarm_class
+FROM candidates
+WHERE {sql.number('txt')} IS NOT NULL
+"""
+
+# Distinct readings with invalid classes nulled; expects a relation named bronze.
+_VALID_READINGS = """
+distinct_rows AS (SELECT DISTINCT device_id, "timestamp", PID, value, alarm_class FROM bronze),
+valid AS (
+    SELECT device_id, "timestamp", PID, value,
+           CASE WHEN alarm_class BETWEEN 0 AND 4 THEN alarm_class END AS alarm_class
+    FROM distinct_rows
+),
+stats AS (
+    SELECT PID, avg(value) AS m, COALESCE(stddev_samp(value), 0.01) AS s, min(value) AS lo, max(value) AS hi
+    FROM valid WHERE PID IS NOT NULL GROUP BY PID
+),
+silver AS (
+    SELECT v.device_id, v."timestamp", v.PID, v.value, v.alarm_class,
+           CASE WHEN v.value IS NULL OR st.m IS NULL THEN NULL
+                WHEN st.lo = st.hi THEN false
+                ELSE abs(v.value - st.m) > 4 * st.s END AS VALUE_OUTLIER
+    FROM valid v LEFT JOIN stats st ON v.PID = st.PID
+)"""
+
+SILVER_READINGS_CTES = f"bronze AS ({BRONZE_READINGS_SQL}), {_VALID_READINGS}"
+SILVER_READINGS_SQL = f"WITH {SILVER_READINGS_CTES} SELECT * FROM silver"
+
+# Anomaly flags and the per-device rollup over a relation named silver.
+RISK_SUMMARY_CTES = f"""
+flagged AS (
+    SELECT *, {sql.utc_date('"timestamp"')} AS event_date,
+           VALUE_OUTLIER OR (COALESCE(alarm_class, 0) >= 3) AS is_anomaly
+    FROM silver
+),
+summary AS (
+    SELECT device_id,
+           count(*) AS total_events,
+           CAST(sum(CAST(is_anomaly AS INTEGER)) AS BIGINT) AS anomaly_count,
+           round(avg(CAST(is_anomaly AS DOUBLE)), 4) AS anomaly_rate,
+           CAST(max(COALESCE(alarm_class, 0)) AS INTEGER) AS max_alarm_class,
+           max("timestamp") AS last_event_timestamp
+    FROM flagged GROUP BY device_id
+)"""
+
+DEVICE_RISK_SUMMARY_SQL = f"WITH {SILVER_READINGS_CTES}, {RISK_SUMMARY_CTES} SELECT * FROM summary"
+
+DEVICE_RISK_RANKING_SQL = f"""WITH {SILVER_READINGS_CTES}, {RISK_SUMMARY_CTES}
+SELECT *, CAST(row_number() OVER (ORDER BY anomaly_rate DESC NULLS LAST, device_id ASC NULLS LAST) AS INTEGER) AS rank
+FROM summary"""
+
+BACKFILL_READING_TIME_SQL = f"""
+SELECT deviceId, variable, timeMili, "timestamp",
+       COALESCE({sql.ms_truncated('timeMili')}, {sql.text_epoch_ms('"timestamp"')}) AS event_ms
+FROM telemetry_raw"""
+
+CONFORM_READING_COLUMNS_SQL = f"""
+SELECT deviceId AS device_id, {sql.ms_truncated('timeMili')} AS "timestamp", variable AS PID, value,
+       alarmClass AS alarm_class
+FROM telemetry_raw"""
+
+DROP_SENTINEL_SIGNALS_SQL = """
+SELECT * FROM telemetry_raw WHERE variable IS NOT NULL AND variable <> 'PIDNameNotAvailable'"""
+
+SPLIT_POSITION_READINGS_SQL = f"""
+WITH parts AS (
+    SELECT deviceId, timeMili, "timestamp", 'POSITION_LAT' AS PID, string_split(value, ',')[1] AS txt, alarmClass
+    FROM telemetry_raw WHERE variable = 'POSITION'
+    UNION ALL SELECT deviceId, timeMili, "timestamp", 'POSITION_LON', string_split(value, ',')[2], alarmClass
+    FROM telemetry_raw WHERE variable = 'POSITION'
+    UNION ALL SELECT deviceId, timeMili, "timestamp", 'POSITION_ALT', string_split(value, ',')[3], alarmClass
+    FROM telemetry_raw WHERE variable = 'POSITION'
+)
+SELECT deviceId, timeMili, "timestamp", PID, {sql.number('txt')} AS value, alarmClass
+FROM parts WHERE {sql.number('txt')} IS NOT NULL"""
+
+KEEP_NUMERIC_READINGS_SQL = f"""
+SELECT deviceId, timeMili, "timestamp", variable, {sql.number('value')} AS value, alarmClass
+FROM telemetry_raw
+WHERE variable IS NOT NULL AND variable NOT IN ('POSITION', 'PIDNameNotAvailable')
+  AND {sql.number('value')} IS NOT NULL"""
+
+DEDUPE_READINGS_SQL = f"SELECT DISTINCT * FROM ({BRONZE_READINGS_SQL})"
+
+NULL_INVALID_ALARM_CLASS_SQL = f"""
+SELECT device_id, "timestamp", PID, value, CASE WHEN alarm_class BETWEEN 0 AND 4 THEN alarm_class END AS alarm_class
+FROM ({BRONZE_READINGS_SQL})"""
+
+FLAG_VALUE_OUTLIERS_SQL = f"""
+WITH rows AS (SELECT DISTINCT * FROM ({BRONZE_READINGS_SQL})),
+stats AS (
+    SELECT PID, avg(value) AS m, COALESCE(stddev_samp(value), 0.01) AS s, min(value) AS lo, max(value) AS hi
+    FROM rows WHERE PID IS NOT NULL GROUP BY PID
+)
+SELECT r.*, CASE WHEN r.value IS NULL OR st.m IS NULL THEN NULL WHEN st.lo = st.hi THEN false
+                 ELSE abs(r.value - st.m) > 4 * st.s END AS VALUE_OUTLIER
+FROM rows r LEFT JOIN stats st ON r.PID = st.PID"""
+
+EXCLUDE_OUTLIER_READINGS_SQL = f"WITH {SILVER_READINGS_CTES} SELECT * FROM silver WHERE VALUE_OUTLIER = false"
+
+ADD_EVENT_DATE_SQL = f"""WITH {SILVER_READINGS_CTES}
+SELECT *, {sql.utc_date('"timestamp"')} AS event_date FROM silver"""
+
+ALARM_CLASS_COUNTS_SQL = f"""WITH {SILVER_READINGS_CTES}
+SELECT alarm_class, count(*) AS rows FROM silver GROUP BY alarm_class ORDER BY alarm_class NULLS FIRST"""
+
+READING_QUALITY_COUNTS_SQL = f"""WITH {SILVER_READINGS_CTES}
+SELECT
+    (SELECT count(*) FROM telemetry_raw) AS raw_rows,
+    (SELECT count(*) FROM telemetry_raw WHERE variable IS NULL OR variable = 'PIDNameNotAvailable') AS sentinel_rows,
+    (SELECT count(*) FROM telemetry_raw WHERE variable = 'POSITION') AS position_rows,
+    (SELECT count(*) FROM bronze) AS bronze_rows,
+    (SELECT count(*) FROM bronze WHERE "timestamp" IS NULL) AS null_time_rows,
+    (SELECT count(*) FROM bronze WHERE device_id IS NULL) AS null_device_rows,
+    (SELECT count(*) FROM silver) AS silver_rows,
+    (SELECT count(*) FROM silver WHERE VALUE_OUTLIER) AS outlier_rows,
+    (SELECT count(*) FROM distinct_rows WHERE alarm_class < 0 OR alarm_class > 4) AS invalid_class_rows"""
+
+LAYER_TABLE_SUMMARY_SQL = f"""WITH {SILVER_READINGS_CTES}
+SELECT 'bronze_telematics_events' AS table_name, count(*) AS rows, count(DISTINCT device_id) AS distinct_devices,
+       count(DISTINCT PID) AS distinct_signals, min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp
+FROM bronze
+UNION ALL
+SELECT 'silver_telematics_events', count(*), count(DISTINCT device_id), count(DISTINCT PID), min("timestamp"), max("timestamp")
+FROM silver
+UNION ALL
+SELECT 'fact_readings', count(*), count(DISTINCT device_id), count(DISTINCT PID), min("timestamp"), max("timestamp")
+FROM silver"""
