@@ -173,3 +173,22 @@ def find_orphan_claims(spark: SparkSession, data_dir: str, seed: int = domain.SE
     claims = make_claim_events(latest_policies.withColumn("POLICY_ID", F.col("policy_ref")), as_of, seed)
     orphans = find_orphans(claims, scd2_current(history), ["POLICY_ID", "ID"], ["policy_ref", "ID"])
     return orphans.select("POLICY_ID", "ID", "claim_id", "claim_type")
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------
+
+# Orphans: claims of the latest extract whose (policy_ref, ID) no earlier extract held.
+FIND_ORPHAN_CLAIMS_SQL = """
+WITH ex AS (SELECT DISTINCT * FROM policy_extracts),
+latest AS (SELECT max(extract_date) AS d FROM ex),
+last_rows AS (SELECT * FROM ex WHERE extract_date = (SELECT d FROM latest)),
+earlier AS (SELECT DISTINCT policy_ref, ID FROM ex WHERE extract_date < (SELECT d FROM latest)),
+claims AS (
+    SELECT policy_ref AS POLICY_ID, ID, CAST(policy_ref AS VARCHAR) || '-' || CAST(slot AS VARCHAR) AS claim_id,
+           'historical' AS claim_type
+    FROM (SELECT policy_ref, ID, unnest(generate_series(1, CLM_FREQ)) AS slot FROM last_rows WHERE CLM_FREQ >= 1)
+    UNION ALL
+    SELECT policy_ref, ID, CAST(policy_ref AS VARCHAR) || '-current', 'current' FROM last_rows WHERE CLAIM_FLAG = 1
+)
+SELECT c.* FROM claims c
+WHERE NOT EXISTS (SELECT 1 FROM earlier e WHERE e.policy_ref = c.POLICY_ID AND e.ID = c.ID)"""

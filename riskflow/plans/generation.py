@@ -20,6 +20,7 @@ from riskflow.operators.policies import parse_currency
 from riskflow.operators.quality import combine_rows
 from riskflow.operators.readings import add_event_date, exclude_flagged
 from riskflow.operators.signals import class_bands, classify_by_band as classify, profile_values
+from riskflow.plans import duckdb_text as sql
 from riskflow.plans import policies, telemetry
 from riskflow.plans.inputs import fresh_store, read_input
 from riskflow.sources.tables import export_parquet
@@ -180,3 +181,48 @@ def fleet_generation_summary(spark: SparkSession, data_dir: str, as_of=domain.DE
         F.count(F.lit(1)).alias("source_rows"), F.count_distinct("device_id").alias("source_devices")
     )
     return combine_rows(spark, fleet_counts, source_counts)
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------
+
+EXPAND_CLAIM_SLOTS_SQL = """
+SELECT ID, CLM_FREQ, CAST(unnest(generate_series(1, CLM_FREQ)) AS INTEGER) AS slot_no
+FROM policy_raw WHERE CLM_FREQ >= 1"""
+
+ALLOCATE_CLAIM_TOTALS_SQL = f"""
+WITH policies AS (SELECT ID, {sql.money('OLDCLAIM')} AS OLDCLAIM, CLM_FREQ FROM policy_raw WHERE CLM_FREQ >= 1)
+SELECT ID, OLDCLAIM, CAST(unnest(generate_series(1, CLM_FREQ)) AS INTEGER) AS slot_no,
+       round(OLDCLAIM * 1.0 / CLM_FREQ, 2) AS share
+FROM policies"""
+
+_CLEAN_READINGS_CTES = f"{telemetry.SILVER_READINGS_CTES}, clean AS (SELECT * FROM silver WHERE VALUE_OUTLIER = false)"
+
+SIGNAL_PROFILE_SQL = f"""WITH {_CLEAN_READINGS_CTES}
+SELECT PID, count(*) AS n, avg(value) AS mean, COALESCE(stddev_samp(value), 0.01) AS sd,
+       min(value) AS min_value, max(value) AS max_value
+FROM clean WHERE PID IS NOT NULL GROUP BY PID"""
+
+ALARM_CLASS_BANDS_SQL = f"""WITH {_CLEAN_READINGS_CTES}
+SELECT PID, alarm_class, min(value) AS min_value, max(value) AS max_value, count(*) AS n
+FROM clean GROUP BY PID, alarm_class"""
+
+
+def _classify_sql(pick: str) -> str:
+    return f"""WITH {_CLEAN_READINGS_CTES},
+bands AS (SELECT PID, alarm_class, min(value) AS lo, max(value) AS hi FROM clean
+          WHERE alarm_class IS NOT NULL GROUP BY PID, alarm_class),
+rows AS (SELECT *, row_number() OVER () AS rid FROM clean),
+hits AS (SELECT r.rid, {pick}(b.alarm_class) AS band_class FROM rows r JOIN bands b
+         ON r.PID = b.PID AND b.lo <= r.value AND r.value <= b.hi GROUP BY r.rid)
+SELECT r.device_id, r."timestamp", r.PID, r.value, r.alarm_class, COALESCE(h.band_class, 0) AS band_class
+FROM rows r LEFT JOIN hits h ON r.rid = h.rid"""
+
+
+CLASSIFY_BY_BAND_SQL = _classify_sql("max")
+CLASSIFY_BY_BAND_LOWEST_SQL = _classify_sql("min")
+
+DEVICE_SIGNAL_GRID_SQL = f"""WITH {_CLEAN_READINGS_CTES},
+signals AS (SELECT DISTINCT PID FROM clean WHERE PID IS NOT NULL),
+devices AS (SELECT 'SYN-' || lpad(CAST(i AS VARCHAR), 4, '0') AS device_id FROM range(1, 501) t(i)),
+slots AS (SELECT CAST(i AS INTEGER) AS slot_no FROM range(1, 151) t(i))
+SELECT d.device_id, s.PID, sl.slot_no FROM devices d, signals s, slots sl"""

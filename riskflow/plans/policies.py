@@ -21,6 +21,7 @@ from riskflow.operators.policies import (
 )
 from riskflow.operators.quality import count_violations, starts_with_any
 from riskflow.operators.stats import approx_medians
+from riskflow.plans import duckdb_text as sql
 from riskflow.plans.inputs import fresh_store, read_input
 
 BRONZE_TABLE = "bronze_car_insurance_claim"
@@ -157,3 +158,76 @@ def policy_quality_counts(spark: SparkSession, data_dir: str, as_of=domain.DEFAU
     """Rule violations and repairs counted over the cleaned policies."""
     typed = parse_currency(read_input(spark, data_dir, "policy_raw"), domain.MONEY_COLUMNS)
     return quality_of_policies(clean_policies(typed, as_of))
+
+
+# ---- reference SQL (DuckDB) ------------------------------------------------------------
+
+_MONEY_REPLACE = ", ".join(f"{sql.money(c)} AS {c}" for c in domain.MONEY_COLUMNS)
+_ALL_COLUMNS_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in domain.POLICY_COLUMNS)
+
+# Bronze policies: money as numbers, POLICY_ID numbered from 0 in the order of all columns.
+BRONZE_POLICIES_SQL = f"""
+WITH typed AS (SELECT * REPLACE ({_MONEY_REPLACE}) FROM policy_raw)
+SELECT *, CAST(row_number() OVER (ORDER BY {_ALL_COLUMNS_ORDER}) - 1 AS BIGINT) AS POLICY_ID FROM typed"""
+
+PARSE_MONEY_COLUMNS_SQL = f"SELECT ID, {_MONEY_REPLACE} FROM policy_raw"
+
+POLICY_SURROGATE_KEY_SQL = f"""
+SELECT ID, CAST(row_number() OVER (ORDER BY {_ALL_COLUMNS_ORDER}) - 1 AS BIGINT) AS POLICY_ID FROM policy_raw"""
+
+ONE_ROW_PER_PERSON_SQL = f"""
+SELECT ID, min(POLICY_ID) AS POLICY_ID, count(*) AS n_policies FROM ({BRONZE_POLICIES_SQL}) GROUP BY ID"""
+
+STRIP_CATEGORY_PREFIX_SQL = "SELECT ID, " + ", ".join(
+    f"CASE WHEN starts_with({c}, 'z_') THEN substr({c}, 3) ELSE {c} END AS {c}" for c in domain.CATEGORY_COLUMNS
+) + " FROM policy_raw"
+
+_TITLE_CASE = "array_to_string(list_transform(string_split(lower({0}), ' '), lambda w: upper(substr(w, 1, 1)) || substr(w, 2)), ' ')"
+
+TITLE_CASE_RED_CAR_SQL = f"SELECT ID, {_TITLE_CASE.format('RED_CAR')} AS RED_CAR FROM policy_raw"
+
+PARSE_BIRTH_DATES_SQL = f"SELECT ID, BIRTH, {sql.two_digit_year_date('BIRTH', '2026-03-30')} AS BIRTH_DATE FROM policy_raw"
+
+FILL_UNKNOWN_OCCUPATION_SQL = "SELECT ID, COALESCE(OCCUPATION, 'Unknown') AS OCCUPATION FROM policy_raw"
+
+_TYPED_CAR_AGE_CHECKED = f"""
+SELECT * REPLACE ({_MONEY_REPLACE}, CASE WHEN CAR_AGE < 0 THEN NULL ELSE CAR_AGE END AS CAR_AGE) FROM policy_raw"""
+
+IMPUTE_FIXED_MEDIANS_SQL = "SELECT ID, " + ", ".join(
+    f"COALESCE(CAST({c} AS DOUBLE), {v}) AS {c}" for c, v in domain.FIXED_MEDIANS.items()
+) + ", " + ", ".join(f"{c} IS NULL AS {c}_IMPUTED" for c in domain.FIXED_MEDIANS) + f" FROM ({_TYPED_CAR_AGE_CHECKED})"
+
+# Silver policies: exact lower medians (quantile_disc at 0.5) fill the five imputed columns.
+_MEDIANS = ", ".join(f"quantile_disc(CAST({c} AS DOUBLE), 0.5) AS m_{c}" for c in domain.IMPUTED_COLUMNS)
+_SILVER_SELECT = (
+    "SELECT ID, KIDSDRIV, BIRTH, "
+    + "COALESCE(CAST(AGE AS DOUBLE), m_AGE) AS AGE, HOMEKIDS, COALESCE(CAST(YOJ AS DOUBLE), m_YOJ) AS YOJ, "
+    + "COALESCE(INCOME, m_INCOME) AS INCOME, PARENT1, COALESCE(HOME_VAL, m_HOME_VAL) AS HOME_VAL, "
+    + ", ".join(
+        f"CASE WHEN starts_with({c}, 'z_') THEN substr({c}, 3) ELSE {c} END AS {c}"
+        for c in ("MSTATUS", "GENDER", "EDUCATION")
+    )
+    + ", COALESCE(CASE WHEN starts_with(OCCUPATION, 'z_') THEN substr(OCCUPATION, 3) ELSE OCCUPATION END, 'Unknown') AS OCCUPATION, "
+    + "TRAVTIME, CAR_USE, BLUEBOOK, TIF, CASE WHEN starts_with(CAR_TYPE, 'z_') THEN substr(CAR_TYPE, 3) ELSE CAR_TYPE END AS CAR_TYPE, "
+    + _TITLE_CASE.format("RED_CAR") + " AS RED_CAR, OLDCLAIM, CLM_FREQ, REVOKED, MVR_PTS, CLM_AMT, "
+    + "COALESCE(CAST(CAR_AGE AS DOUBLE), m_CAR_AGE) AS CAR_AGE, CLAIM_FLAG, "
+    + "CASE WHEN starts_with(URBANICITY, 'z_') THEN substr(URBANICITY, 3) ELSE URBANICITY END AS URBANICITY, POLICY_ID, "
+    + sql.two_digit_year_date("BIRTH", "2026-03-30") + " AS BIRTH_DATE, "
+    + ", ".join(f"({c} IS NULL AND m_{c} IS NOT NULL) AS {c}_IMPUTED" for c in domain.IMPUTED_COLUMNS)
+)
+
+SILVER_POLICIES_SQL = f"""
+WITH bronze AS (SELECT * REPLACE (CASE WHEN CAR_AGE < 0 THEN NULL ELSE CAR_AGE END AS CAR_AGE) FROM ({BRONZE_POLICIES_SQL})),
+medians AS (SELECT {_MEDIANS} FROM bronze)
+{_SILVER_SELECT} FROM bronze, medians"""
+
+POLICY_QUALITY_COUNTS_SQL = f"""
+WITH silver AS ({SILVER_POLICIES_SQL})
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE """ + " OR ".join(f"starts_with({c}, 'z_')" for c in domain.CATEGORY_COLUMNS) + """) AS prefix_left,
+       count(*) FILTER (WHERE INCOME IS NULL) AS null_income,
+       count(*) FILTER (WHERE AGE IS NULL) AS null_age,
+""" + ",\n".join(f"       count(*) FILTER (WHERE {c}_IMPUTED) AS imputed_{c.lower()}" for c in domain.IMPUTED_COLUMNS) + """,
+       count(*) FILTER (WHERE BIRTH_DATE IS NULL) AS null_birth_date,
+       count(*) FILTER (WHERE OCCUPATION = 'Unknown') AS unknown_occupation
+FROM silver"""
