@@ -83,15 +83,19 @@ def impute_fixed(df: DataFrame, values: Mapping[str, float]) -> DataFrame:
     return _impute(df, {c: F.lit(float(v)) for c, v in values.items()})
 
 
-def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def impute_median(df: DataFrame, cols: Sequence[str], stats_source: DataFrame | None = None) -> DataFrame:
     """Flag nulls in ``<col>_IMPUTED``, then fill them with the column's exact lower median.
 
     The medians are one small aggregate, attached as a scalar subquery, so the rows are
     never joined or gathered. A column without values stays null and unflagged.
+    ``stats_source`` may supply the same rows through a cheaper plan (for example one
+    without a key column that costs a shuffle to compute).
     """
-    row = medians_row(lower_medians(df, cols), cols)
-    medians = row.select(F.struct(*cols).alias("m")).scalar()
-    return _impute(df, {c: medians.getField(c) for c in cols})
+    row = medians_row(lower_medians(stats_source if stats_source is not None else df, cols), cols)
+    # One scalar subquery, projected once, so the medians are computed once.
+    with_medians = df.withColumn("_rf_medians", row.select(F.struct(*cols).alias("m")).scalar())
+    filled = _impute(with_medians, {c: F.col("_rf_medians").getField(c) for c in cols})
+    return filled.drop("_rf_medians")
 
 
 def fill_category(df: DataFrame, cols: Sequence[str], label: str = "Unknown") -> DataFrame:

@@ -19,7 +19,7 @@ def _all_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(c,) for c in cols], "column_name string")
 
 
-def lower_medians(df: DataFrame, cols: Sequence[str], buckets: int = 1000) -> DataFrame:
+def lower_medians(df: DataFrame, cols: Sequence[str], buckets: int = 100) -> DataFrame:
     """Exact lower median of each column: the smallest observed v with at least half
     of the non-null values <= v (2 for 1, 2, 3, 4).
 

@@ -41,24 +41,33 @@ def type_policies(raw: DataFrame, key: str = "POLICY_ID", order_by=None) -> Data
     return add_surrogate_key(typed, key, order_by=order_by)
 
 
-def clean_policies(bronze: DataFrame, as_of=domain.DEFAULT_AS_OF, medians: dict | None = None) -> DataFrame:
+def clean_policies(
+    bronze: DataFrame, as_of=domain.DEFAULT_AS_OF, medians: dict | None = None, stats_source: DataFrame | None = None
+) -> DataFrame:
     """Silver: strip category prefixes, title-case RED_CAR, parse BIRTH into BIRTH_DATE
     (never after as_of), null negative CAR_AGE, then impute AGE, YOJ, INCOME, HOME_VAL and
-    CAR_AGE with flags (exact lower medians, or fixed ``medians``), and fill OCCUPATION."""
+    CAR_AGE with flags (exact lower medians, or fixed ``medians``), and fill OCCUPATION.
+
+    ``stats_source`` may give the same typed rows without the policy key, so the medians
+    do not recompute the key."""
     day = as_timestamp(as_of).date()
     df = strip_prefix(bronze, domain.CATEGORY_COLUMNS, domain.CATEGORY_PREFIX)
     df = title_case(df, ["RED_CAR"])
     df = parse_date(df, "BIRTH", "BIRTH_DATE", domain.BIRTH_FORMAT, not_after=day)
     df = null_outside_range(df, "CAR_AGE", lo=0)
     if medians is None:
-        df = impute_median(df, domain.IMPUTED_COLUMNS)
+        source = None
+        if stats_source is not None:
+            source = null_outside_range(stats_source, "CAR_AGE", lo=0)
+        df = impute_median(df, domain.IMPUTED_COLUMNS, stats_source=source)
     else:
         df = impute_fixed(df, {c: medians[c] for c in domain.IMPUTED_COLUMNS})
     return fill_category(df, ["OCCUPATION"], domain.UNKNOWN_OCCUPATION)
 
 
 def silver_from_raw(raw: DataFrame, as_of=domain.DEFAULT_AS_OF, medians: dict | None = None) -> DataFrame:
-    return clean_policies(type_policies(raw), as_of, medians)
+    typed = parse_currency(raw, domain.MONEY_COLUMNS)
+    return clean_policies(add_surrogate_key(typed, "POLICY_ID"), as_of, medians, stats_source=typed)
 
 
 # ---- jobs ---------------------------------------------------------------------------
