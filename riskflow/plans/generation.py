@@ -37,7 +37,7 @@ def _silver_policies(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
 
 
 def _clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = telemetry.silver_from_raw(read_input(spark, data_dir, "telemetry_raw"))
+    silver = telemetry.silver_from_raw(read_input(spark, data_dir, "telemetry_raw", spread=True))
     return exclude_flagged(silver, "VALUE_OUTLIER")
 
 

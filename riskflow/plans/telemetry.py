@@ -73,7 +73,7 @@ def silver_from_raw(raw: DataFrame) -> DataFrame:
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "telemetry_raw")
+    return read_input(spark, data_dir, "telemetry_raw", spread=True)
 
 
 # ---- jobs ---------------------------------------------------------------------------

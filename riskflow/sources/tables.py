@@ -57,14 +57,15 @@ class TableStore:
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Replace a table with a full snapshot and return the stored table.
 
-        With a transactional format this is one overwrite. With plain files the snapshot
-        is first written completely to a staging table, and only then copied over the
+        With a transactional format this is one overwrite, and so is the first write of
+        a table that does not exist yet. Otherwise, with plain files, the snapshot is
+        first written completely to a staging table, and only then copied over the
         target, so a job that fails while computing leaves the previous contents
         readable, and a table can be replaced by a transform of itself.
         """
         if self.namespace:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
-        if self.fmt in TRANSACTIONAL_FORMATS:
+        if self.fmt in TRANSACTIONAL_FORMATS or not self.exists(name):
             self._write(df, name, "overwrite", partition_by)
             return self.read(name)
         staging = f"{name}__staging_{uuid.uuid4().hex[:10]}"
