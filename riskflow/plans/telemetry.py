@@ -25,6 +25,7 @@ from riskflow.operators.risk import device_risk_summary as summarize_devices
 from riskflow.operators.risk import rank_devices
 from riskflow.plans import duckdb_text as sql
 from riskflow.plans.inputs import fresh_store, read_input
+from riskflow.session import materialize
 
 BRONZE_TABLE = "bronze_telematics_events"
 SILVER_TABLE = "silver_telematics_events"
@@ -52,11 +53,18 @@ def parse_readings(raw: DataFrame) -> DataFrame:
     return split_numeric_readings(timed, "PID", "value", domain.POSITION_SIGNAL, domain.POSITION_PARTS)
 
 
-def clean_readings(bronze: DataFrame, k: float = domain.OUTLIER_K) -> DataFrame:
-    """Silver: drop exact repeats, null classes outside 0..4, flag per-signal outliers."""
+def clean_readings(bronze: DataFrame, k: float = domain.OUTLIER_K, store_distinct: bool = True) -> DataFrame:
+    """Silver: drop exact repeats, null classes outside 0..4, flag per-signal outliers.
+
+    The outlier flags read the deduplicated rows twice (statistics, then the rows), so
+    by default those rows are stored once in the shared folder: the statistics scan two
+    stored columns instead of parsing and shuffling the input a second time.
+    """
     lo, hi = domain.ALARM_CLASS_RANGE
     distinct = drop_exact_duplicates(bronze.select(*READINGS))
     valid = null_outside_range(distinct, "alarm_class", lo, hi)
+    if store_distinct:
+        valid = materialize(valid, "distinct-readings")
     return flag_outliers(valid, "PID", "value", k)
 
 
@@ -136,7 +144,7 @@ def null_invalid_alarm_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_value_outliers(spark: SparkSession, data_dir: str, k: float = domain.OUTLIER_K) -> DataFrame:
     """Deduplicated readings flagged where more than k deviations from their signal's mean."""
     distinct = drop_exact_duplicates(parse_readings(_raw(spark, data_dir)).select(*READINGS))
-    return flag_outliers(distinct, "PID", "value", k)
+    return flag_outliers(materialize(distinct, "distinct-readings"), "PID", "value", k)
 
 
 def exclude_outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +178,7 @@ def reading_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = parse_readings(raw)
     lo, hi = domain.ALARM_CLASS_RANGE
     distinct = drop_exact_duplicates(bronze.select(*READINGS))
-    silver = flag_outliers(null_outside_range(distinct, "alarm_class", lo, hi), "PID", "value")
+    silver = clean_readings(bronze)
     variable = F.col("variable")
     raw_counts = count_violations(
         raw,

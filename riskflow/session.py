@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,6 +36,19 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/riskflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new folder under the shared folder and
+    return the table as read back.
+
+    Later steps that read the result more than once scan the stored columns they need
+    instead of recomputing (and reshuffling) the whole plan, and a lost executor's work
+    is reread rather than recomputed from the raw input.
+    """
+    path = run_dir(df.sparkSession, label) + "/data"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Recursively delete a folder this library created in the same run."""
     jvm = spark.sparkContext._jvm
