@@ -37,15 +37,16 @@ def parse_money(c: str | Column) -> Column:
 
 
 def parse_two_digit_year_date(
-    c: str | Column, fmt: str = "ddMMMyy", not_after: dt.date | str | None = None
+    c: str | Column, fmt: str = "ddMMMyy", not_after: dt.date | str | Column | None = None
 ) -> Column:
     """Parse a date whose pattern has a two-digit year, read as 20yy.
 
-    With ``not_after``, a date later than it moves back 100 years, so that birth dates
-    written as ``16MAR39`` land in 1939 rather than in the future.
+    With ``not_after`` (a date, or a date column for a per-row limit), a date later than
+    it moves back 100 years, so that birth dates written as ``16MAR39`` land in 1939
+    rather than in the future.
     """
     parsed = F.try_to_date(_col(c), fmt)
     if not_after is None:
         return parsed
-    limit = F.lit(not_after).cast("date")
+    limit = not_after if isinstance(not_after, Column) else F.lit(not_after).cast("date")
     return F.when(parsed > limit, F.add_months(parsed, -1200)).otherwise(parsed)

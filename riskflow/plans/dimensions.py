@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow import domain
@@ -16,6 +16,7 @@ from riskflow.operators.dimensions import (
     add_change_hash,
     policyholder_dim as make_policyholder_dim,
     scd2_apply,
+    scd2_replay,
     scd2_current,
     scd2_initial,
     vehicle_dim as make_vehicle_dim,
@@ -58,6 +59,35 @@ def policyholder_snapshot(load: DataFrame, as_of) -> DataFrame:
     return add_change_hash(one, domain.POLICYHOLDER_TRACKED)
 
 
+def all_loads(extracts: DataFrame) -> DataFrame:
+    """Every extract cleaned at once, each row with its own run date; identical repeated
+    rows count once. Adds ``load_time``, the extract date at 00:00 UTC."""
+    typed = parse_currency(extracts.dropDuplicates(), domain.MONEY_COLUMNS)
+    clean = policies.clean_policies(typed, F.col("extract_date"), medians=domain.FIXED_MEDIANS)
+    return clean.withColumn("load_time", F.timestamp_seconds(F.unix_date("extract_date").cast("long") * F.lit(86400)))
+
+
+def _one_row_per_load(loads: DataFrame, key: str) -> DataFrame:
+    # As a single load does: a null key, or a key held by two different rows, is rejected.
+    counted = loads.where(F.col(key).isNotNull()).withColumn(
+        "_rf_n", F.count(F.lit(1)).over(Window.partitionBy(key, "load_time"))
+    )
+    return counted.where(F.col("_rf_n") == F.lit(1)).drop("_rf_n")
+
+
+def vehicle_loads(extracts: DataFrame) -> DataFrame:
+    cols = ["policy_ref", "ID", *domain.VEHICLE_TRACKED]
+    snap = add_change_hash(all_loads(extracts).select(*cols, "load_time"), domain.VEHICLE_TRACKED)
+    return _one_row_per_load(snap, "policy_ref")
+
+
+def policyholder_loads(extracts: DataFrame) -> DataFrame:
+    cols = ["ID", "BIRTH_DATE", "AGE", *domain.POLICYHOLDER_TRACKED]
+    clean = all_loads(extracts).select(*cols, "policy_ref", "load_time")
+    one = keep_lowest_per_key(clean, ["ID", "load_time"], "policy_ref").select(*cols, "load_time")
+    return add_change_hash(one, domain.POLICYHOLDER_TRACKED)
+
+
 def extract_dates(extracts: DataFrame) -> list[dt.date]:
     """The load dates of an extract table, ascending (one small distinct query)."""
     rows = extracts.select("extract_date").distinct().orderBy("extract_date").collect()
@@ -146,6 +176,20 @@ def policyholder_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vehicle_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle history over every extract, built in one pass: one window per policy
+    over its loads instead of one full rewrite per load. Gives the same rows as
+    applying the extracts one by one."""
+    history = scd2_replay(vehicle_loads(_extracts(spark, data_dir)), ["policy_ref"], "load_time")
+    return fresh_store(spark, "vehicle-backfill").overwrite(history, VEHICLE_TABLE)
+
+
+def policyholder_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policyholder history over every extract, built in one pass."""
+    history = scd2_replay(policyholder_loads(_extracts(spark, data_dir)), ["ID"], "load_time")
+    return fresh_store(spark, "policyholder-backfill").overwrite(history, POLICYHOLDER_TABLE)
+
+
 def current_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every policy in the vehicle history."""
     return scd2_current(vehicle_history(spark, data_dir))

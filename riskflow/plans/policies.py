@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow import domain
@@ -49,8 +49,9 @@ def clean_policies(
     CAR_AGE with flags (exact lower medians, or fixed ``medians``), and fill OCCUPATION.
 
     ``stats_source`` may give the same typed rows without the policy key, so the medians
-    do not recompute the key."""
-    day = as_timestamp(as_of).date()
+    do not recompute the key. ``as_of`` may also be a date column, one run date per row.
+    """
+    day = as_of if isinstance(as_of, Column) else as_timestamp(as_of).date()
     df = strip_prefix(bronze, domain.CATEGORY_COLUMNS, domain.CATEGORY_PREFIX)
     df = title_case(df, ["RED_CAR"])
     df = parse_date(df, "BIRTH", "BIRTH_DATE", domain.BIRTH_FORMAT, not_after=day)

@@ -63,3 +63,21 @@ def test_replace_a_table_by_a_transform_of_itself(spark, tmp_path):
     store.overwrite(spark.range(5), "t")
     store.overwrite(store.read("t").withColumn("id", F.col("id") * 2), "t")
     assert sorted(r[0] for r in store.read("t").collect()) == [0, 2, 4, 6, 8]
+
+
+def _rows(df):
+    return sorted(repr(tuple(r)) for r in df.collect())
+
+
+def test_vehicle_backfill_equals_load_by_load(spark, odd_dir):
+    one_pass = dimensions.vehicle_history_backfill(spark, odd_dir)
+    by_load = dimensions.vehicle_history(spark, odd_dir)
+    assert one_pass.columns == by_load.columns
+    assert _rows(one_pass) == _rows(by_load)
+
+
+def test_policyholder_backfill_equals_load_by_load(spark, odd_dir):
+    one_pass = dimensions.policyholder_history_backfill(spark, odd_dir)
+    by_load = dimensions.policyholder_history(spark, odd_dir)
+    assert one_pass.columns == by_load.columns
+    assert _rows(one_pass) == _rows(by_load)
