@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.text import parse_money, parse_two_digit_year_date
 from riskflow.operators.keys import number_rows
-from riskflow.operators.stats import lower_medians, medians_row
+from riskflow.operators.stats import approx_medians, lower_medians, medians_row
 
 
 def parse_currency(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -83,15 +83,21 @@ def impute_fixed(df: DataFrame, values: Mapping[str, float]) -> DataFrame:
     return _impute(df, {c: F.lit(float(v)) for c, v in values.items()})
 
 
-def impute_median(df: DataFrame, cols: Sequence[str], stats_source: DataFrame | None = None) -> DataFrame:
-    """Flag nulls in ``<col>_IMPUTED``, then fill them with the column's exact lower median.
+def impute_median(
+    df: DataFrame, cols: Sequence[str], stats_source: DataFrame | None = None, rel_error: float = 0.0
+) -> DataFrame:
+    """Flag nulls in ``<col>_IMPUTED``, then fill them with the column's median.
 
+    With ``rel_error`` 0 the median is the exact lower median; above 0 it is an observed
+    value whose rank is within rel_error * n of the middle, from a fixed-size sketch.
     The medians are one small aggregate, attached as a scalar subquery, so the rows are
     never joined or gathered. A column without values stays null and unflagged.
     ``stats_source`` may supply the same rows through a cheaper plan (for example one
     without a key column that costs a shuffle to compute).
     """
-    row = medians_row(lower_medians(stats_source if stats_source is not None else df, cols), cols)
+    source = stats_source if stats_source is not None else df
+    medians = lower_medians(source, cols) if rel_error <= 0 else approx_medians(source, cols, rel_error)
+    row = medians_row(medians, cols)
     # One scalar subquery, projected once, so the medians are computed once.
     with_medians = df.withColumn("_rf_medians", row.select(F.struct(*cols).alias("m")).scalar())
     filled = _impute(with_medians, {c: F.col("_rf_medians").getField(c) for c in cols})

@@ -24,17 +24,19 @@ def lower_medians(df: DataFrame, cols: Sequence[str], buckets: int = 100) -> Dat
     of the non-null values <= v (2 for 1, 2, 3, 4).
 
     One row per column: column_name, fill_value (null for a column without values),
-    non_null_rows. Nothing is gathered into one task: values are counted per distinct
-    value, an approximate sketch cuts each column into ``buckets`` ranges, the bucket
-    holding rank ceil(n/2) is found from per-bucket totals, and only that bucket's
-    distinct values are ordered to find the exact value.
+    non_null_rows. Nothing is gathered into one task: the input is scanned once and
+    counted per distinct value; a sketch over the distinct values cuts each column into
+    ``buckets`` ranges of about equally many distinct values; the bucket holding rank
+    ceil(n/2) is found from per-bucket totals; and only that bucket's distinct values
+    are ordered to find the exact value. Any cut gives the exact answer; the sketch
+    only keeps the last step small.
     """
     values = _long_values(df, cols)
     hist = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
     probs = [i / buckets for i in range(1, buckets)]
-    edges = values.groupBy("column_name").agg(
+    edges = hist.groupBy("column_name").agg(
         F.array_distinct(F.percentile_approx("v", probs, 10 * buckets)).alias("edges"),
-        F.count(F.lit(1)).alias("n"),
+        F.sum("cnt").alias("n"),
     )
     binned = hist.join(F.broadcast(edges), "column_name").withColumn(
         "b", F.size(F.filter("edges", lambda e: e < F.col("v")))
