@@ -239,8 +239,8 @@ FROM candidates
 WHERE {sql.number('txt')} IS NOT NULL
 """
 
-# Distinct readings with invalid classes nulled; expects a relation named bronze.
-_VALID_READINGS = """
+# Silver readings (distinct, invalid classes nulled, outliers flagged) over a relation named bronze.
+SILVER_FROM_BRONZE_CTES = """
 distinct_rows AS (SELECT DISTINCT device_id, "timestamp", PID, value, alarm_class FROM bronze),
 valid AS (
     SELECT device_id, "timestamp", PID, value,
@@ -259,7 +259,7 @@ silver AS (
     FROM valid v LEFT JOIN stats st ON v.PID = st.PID
 )"""
 
-SILVER_READINGS_CTES = f"bronze AS ({BRONZE_READINGS_SQL}), {_VALID_READINGS}"
+SILVER_READINGS_CTES = f"bronze AS ({BRONZE_READINGS_SQL}), {SILVER_FROM_BRONZE_CTES}"
 SILVER_READINGS_SQL = f"WITH {SILVER_READINGS_CTES} SELECT * FROM silver"
 
 # Anomaly flags and the per-device rollup over a relation named silver.
