@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskflow.session import shuffle_partitions
+
 _BUCKET = "_rf_bucket"
 _POS = "_rf_pos"
 _OFFSET = "_rf_offset"
@@ -33,7 +35,7 @@ def number_rows(
     so the numbering does not depend on how the input was split.
     """
     spark = df.sparkSession
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = buckets or shuffle_partitions(spark)
     named = {c for c in (order_by or []) if isinstance(c, str)}
     order = [_sort_column(c) for c in (order_by or [])]
     order += [F.col(c).asc_nulls_first() for c in df.columns if c not in named]

@@ -62,3 +62,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count, or its default parallelism when the
+    setting is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(1, int(value))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism

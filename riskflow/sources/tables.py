@@ -72,8 +72,10 @@ class TableStore:
         self._write(df, staging, "overwrite", partition_by)
         try:
             self._write(self.read(staging), name, "overwrite", partition_by)
-        finally:
-            self.drop_own(staging)
+        except Exception as err:
+            # The staging table is the only complete copy now; keep it for recovery.
+            raise RuntimeError(f"replacing {self.location(name)} failed; the new snapshot is kept at {self.location(staging)}") from err
+        self.drop_own(staging)
         return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:

@@ -81,3 +81,23 @@ def test_policyholder_backfill_equals_load_by_load(spark, odd_dir):
     by_load = dimensions.policyholder_history(spark, odd_dir)
     assert one_pass.columns == by_load.columns
     assert _rows(one_pass) == _rows(by_load)
+
+
+def test_failed_copy_keeps_the_staged_snapshot(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, root=str(tmp_path))
+    store.overwrite(spark.range(3), "t")
+    original = TableStore._write
+
+    def fail_on_target(self, df, name, mode, partition_by):
+        if name == "t":
+            raise OSError("disk lost")  # made up for the test
+        return original(self, df, name, mode, partition_by)
+
+    monkeypatch.setattr(TableStore, "_write", fail_on_target)
+    try:
+        store.overwrite(spark.range(10), "t")
+    except RuntimeError as err:
+        staged = str(err).rsplit(" ", 1)[-1]
+    monkeypatch.setattr(TableStore, "_write", original)
+    assert spark.read.parquet(staged).count() == 10
+    assert store.read("t").count() == 3
