@@ -53,18 +53,26 @@ def parse_readings(raw: DataFrame) -> DataFrame:
     return split_numeric_readings(timed, "PID", "value", domain.POSITION_SIGNAL, domain.POSITION_PARTS)
 
 
-def clean_readings(bronze: DataFrame, k: float = domain.OUTLIER_K, store_distinct: bool = True) -> DataFrame:
-    """Silver: drop exact repeats, null classes outside 0..4, flag per-signal outliers.
+def distinct_readings(bronze: DataFrame, store: bool = True) -> DataFrame:
+    """Bronze readings without exact repeats (nulls equal), stored once by default.
 
-    The outlier flags read the deduplicated rows twice (statistics, then the rows), so
-    by default those rows are stored once in the shared folder: the statistics scan two
-    stored columns instead of parsing and shuffling the input a second time.
+    The outlier flags read these rows twice (statistics, then the rows), so they are
+    written once to the shared folder: the statistics then scan two stored columns
+    instead of parsing and shuffling the input a second time.
     """
-    lo, hi = domain.ALARM_CLASS_RANGE
     distinct = drop_exact_duplicates(bronze.select(*READINGS))
+    return materialize(distinct, "distinct-readings") if store else distinct
+
+
+def clean_readings(bronze: DataFrame, k: float = domain.OUTLIER_K, store_distinct: bool = True) -> DataFrame:
+    """Silver: drop exact repeats, null classes outside 0..4, flag per-signal outliers."""
+    return clean_distinct_readings(distinct_readings(bronze, store_distinct), k)
+
+
+def clean_distinct_readings(distinct: DataFrame, k: float = domain.OUTLIER_K) -> DataFrame:
+    """Silver from already deduplicated readings: null invalid classes, flag outliers."""
+    lo, hi = domain.ALARM_CLASS_RANGE
     valid = null_outside_range(distinct, "alarm_class", lo, hi)
-    if store_distinct:
-        valid = materialize(valid, "distinct-readings")
     return flag_outliers(valid, "PID", "value", k)
 
 
@@ -175,10 +183,10 @@ def device_risk_ranking(spark: SparkSession, data_dir: str, limit: int | None =
 def reading_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What raw telemetry loses and repairs on its way to clean readings, per rule."""
     raw = _raw(spark, data_dir)
-    bronze = parse_readings(raw)
+    bronze = materialize(parse_readings(raw), "bronze-readings")
     lo, hi = domain.ALARM_CLASS_RANGE
-    distinct = drop_exact_duplicates(bronze.select(*READINGS))
-    silver = clean_readings(bronze)
+    distinct = distinct_readings(bronze)
+    silver = clean_distinct_readings(distinct)
     variable = F.col("variable")
     raw_counts = count_violations(
         raw,
@@ -207,7 +215,7 @@ def reading_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry layers compared by rows, distinct devices and signals, and time range."""
-    bronze = parse_readings(_raw(spark, data_dir))
+    bronze = materialize(parse_readings(_raw(spark, data_dir)), "bronze-readings")
     silver = clean_readings(bronze)
     return table_summary(
         {
