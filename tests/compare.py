@@ -68,3 +68,15 @@ def assert_same_rows(result: DataFrame, con: duckdb.DuckDBPyConnection, sql: str
         ref_rows.sort(key=_sort_key)
     for i, (g, r) in enumerate(zip(got_rows, ref_rows)):
         assert all(_same(a, b, rel) for a, b in zip(g, r)), f"row {i}: spark {g} != reference {r}"
+
+
+def assert_same_rows_exact_in_duckdb(result: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, folder: str):
+    """Exact multiset equality for large results without floats: the Spark rows are written
+    to Parquet and compared with the SQL result by EXCEPT ALL in both directions."""
+    result.write.mode("overwrite").parquet(folder)
+    got = f"SELECT * FROM read_parquet('{folder}/*.parquet')"
+    ref_cols = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    assert result.columns == ref_cols, (result.columns, ref_cols)
+    missing = con.execute(f"SELECT count(*) FROM (({sql}) EXCEPT ALL ({got}))").fetchall()[0][0]
+    extra = con.execute(f"SELECT count(*) FROM (({got}) EXCEPT ALL ({sql}))").fetchall()[0][0]
+    assert (missing, extra) == (0, 0), (missing, extra)

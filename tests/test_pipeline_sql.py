@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskflow.plans import dimensions, generation, nightly, storage, stream
-from tests.compare import assert_same_rows, duckdb_over
+from tests.compare import assert_same_rows, assert_same_rows_exact_in_duckdb, duckdb_over
 
 CASES = [
     (stream.stream_silver_readings, stream.STREAM_SILVER_READINGS_SQL),
@@ -18,7 +18,6 @@ CASES = [
     (generation.alarm_class_bands, generation.ALARM_CLASS_BANDS_SQL),
     (generation.classify_by_band, generation.CLASSIFY_BY_BAND_SQL),
     (generation.classify_by_band_lowest, generation.CLASSIFY_BY_BAND_LOWEST_SQL),
-    (generation.device_signal_grid, generation.DEVICE_SIGNAL_GRID_SQL),
     (storage.read_policy_csv, storage.READ_POLICY_CSV_SQL),
     (storage.load_policies_to_database, storage.LOAD_POLICIES_TO_DATABASE_SQL),
     (storage.read_policies_from_database, storage.READ_POLICIES_FROM_DATABASE_SQL),
@@ -32,3 +31,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference(spark, data_dir, job, sql):
     assert_same_rows(job(spark, data_dir), duckdb_over(data_dir), sql)
+
+
+def test_device_signal_grid_matches_reference(spark, data_dir, tmp_path):
+    grid = generation.device_signal_grid(spark, data_dir)
+    con = duckdb_over(data_dir)
+    assert_same_rows_exact_in_duckdb(grid, con, generation.DEVICE_SIGNAL_GRID_SQL, str(tmp_path / "grid"))
