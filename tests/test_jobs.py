@@ -101,3 +101,15 @@ def test_failed_copy_keeps_the_staged_snapshot(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(TableStore, "_write", original)
     assert spark.read.parquet(staged).count() == 10
     assert store.read("t").count() == 3
+
+
+def test_catalog_namespace_store(spark):
+    store = nightly.environment_store(spark, "dev", catalog_prefix="riskflow_test")
+    assert store.location("t") == "riskflow_test_dev.t"
+    assert not store.exists("t")
+    store.overwrite(spark.range(4), "t")
+    store.overwrite(store.read("t").withColumn("id", F.col("id") + 10), "t")
+    store.append(spark.range(1), "t")
+    assert sorted(r[0] for r in store.read("t").collect()) == [0, 10, 11, 12, 13]
+    tables = [t.name for t in spark.catalog.listTables("riskflow_test_dev")]
+    assert tables == ["t"]

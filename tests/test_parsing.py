@@ -16,12 +16,14 @@ def _one_col(spark, values, type_="string"):
 
 
 def test_numbers_are_strict(spark):
+    # Made-up readings, dirty ones included.
     values = ["812.5", " -0.103 ", "+3", ".5", "1e3", "NaN", "n/a", "1,5", "", None, "1d", "Infinity", "1e400", "ERR"]
     got = [r[0] for r in _one_col(spark, values).select(parse_number("x")).collect()]
     assert got == [812.5, -0.103, 3.0, 0.5, 1000.0, None, None, None, None, None, None, None, None, None]
 
 
 def test_money_text(spark):
+    # Made-up money text, dirty ones included.
     values = ["$1,250", "$0", "", "n/a", None, " $1,200 ", "$12,34,5", "TBD"]
     got = [r[0] for r in _one_col(spark, values).select(parse_money("x")).collect()]
     assert got == [1250.0, 0.0, None, None, None, 1200.0, 12345.0, None]
