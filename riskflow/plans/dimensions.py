@@ -190,9 +190,14 @@ def policyholder_history_backfill(spark: SparkSession, data_dir: str) -> DataFra
     return fresh_store(spark, "policyholder-backfill").overwrite(history, POLICYHOLDER_TABLE)
 
 
+def vehicle_history_rows(extracts: DataFrame) -> DataFrame:
+    """The vehicle history that applying these extracts in date order leaves (one pass)."""
+    return scd2_replay(vehicle_loads(extracts), ["policy_ref"], "load_time")
+
+
 def current_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of every policy in the vehicle history."""
-    return scd2_current(vehicle_history(spark, data_dir))
+    """The current row of every policy in the vehicle history over every extract."""
+    return scd2_current(vehicle_history_rows(_extracts(spark, data_dir)))
 
 
 def fact_claims(spark: SparkSession, data_dir: str, as_of=domain.DEFAULT_AS_OF, seed: int = domain.SEED) -> DataFrame:
@@ -210,9 +215,7 @@ def find_orphan_claims(spark: SparkSession, data_dir: str, seed: int = domain.SE
     dates = extract_dates(extracts)
     latest = dates[-1]
     as_of = load_time(latest)
-    history = apply_loads(
-        extracts, dates[:-1], vehicle_snapshot, ["policy_ref"], fresh_store(spark, "orphan-check"), VEHICLE_TABLE
-    )
+    history = vehicle_history_rows(extracts.where(F.col("extract_date") < F.lit(latest)))
     latest_policies = clean_extract(extracts.where(F.col("extract_date") == F.lit(latest)), as_of)
     claims = make_claim_events(latest_policies.withColumn("POLICY_ID", F.col("policy_ref")), as_of, seed)
     orphans = find_orphans(claims, scd2_current(history), ["POLICY_ID", "ID"], ["policy_ref", "ID"])
