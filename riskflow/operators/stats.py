@@ -15,8 +15,9 @@ def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _all_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    spark = df.sparkSession
-    return spark.createDataFrame([(c,) for c in cols], "column_name string")
+    # One row per column name, built by the JVM from literals.
+    names = F.array(*[F.lit(c) for c in cols])
+    return df.sparkSession.range(1).select(F.explode(names).alias("column_name"))
 
 
 def lower_medians(df: DataFrame, cols: Sequence[str], buckets: int = 100) -> DataFrame:
