@@ -75,3 +75,36 @@ def test_approximate_medians_on_real_columns(spark, odd_dir):
         ranks = [i + 1 for i, v in enumerate(values) if v == row["fill_value"]]
         target = (n + 1) // 2
         assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def _checksum(df):
+    return df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns) % 1_000_003)).first()
+
+
+def test_fleet_jobs_agree_and_round_trip(spark, sample_dir):
+    summary = generation.fleet_generation_summary(spark, sample_dir).first()
+    signals = generation.signal_profile(spark, sample_dir).count()
+    assert (summary["rows"], summary["devices"], summary["signals"]) == (500 * signals * 150, 500, signals)
+    fleet = generation.synthesize_fleet(spark, sample_dir)
+    exported = generation.export_fleet_parquet(spark, sample_dir)
+    assert exported.columns == fleet.columns == ["device_id", "timestamp", "PID", "value", "alarm_class"]
+    assert _checksum(exported) == _checksum(fleet)
+    fact = generation.fact_telematics(spark, sample_dir)
+    assert _checksum(fact.drop("event_date")) == _checksum(fleet)
+    wrong_dates = fact.where(F.col("event_date") != F.to_date(F.timestamp_millis("timestamp")))
+    assert wrong_dates.count() == 0
+
+
+def test_claim_jobs_on_sample_policies(spark, sample_dir):
+    raw = spark.read.parquet(f"{sample_dir}/policy_raw.parquet")
+    expected_current = raw.where("CLAIM_FLAG = 1").count()
+    expected_historical = raw.where("CLM_FREQ >= 1").agg(F.sum("CLM_FREQ")).first()[0]
+    current = generation.current_claims(spark, sample_dir)
+    historical = generation.historical_claims(spark, sample_dir)
+    assert current.count() == expected_current and historical.count() == expected_historical
+    as_of = domain.DEFAULT_AS_OF.date()
+    assert current.where(F.col("claim_date").between(as_of - dt.timedelta(days=89), as_of)).count() == expected_current
+    assert historical.where(F.col("claim_date").between(as_of - dt.timedelta(days=1824), as_of)).count() == expected_historical
+    assert historical.where("claim_amount < 0").count() == 0
+    events = generation.claim_events(spark, sample_dir)
+    assert events.count() == expected_current + expected_historical == events.select("claim_id").distinct().count()
