@@ -161,19 +161,21 @@ def scd2_apply_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicle history over every extract."""
-    extracts = _extracts(spark, data_dir)
-    return apply_loads(
-        extracts, extract_dates(extracts), vehicle_snapshot, ["policy_ref"], fresh_store(spark, "vehicle-history"), VEHICLE_TABLE
-    )
+    """The vehicle history over every extract, applied in date order, stored as a table.
+
+    Built from scratch, so all loads are applied in one pass (one window per policy over
+    its loads); the rows equal applying the extracts one at a time with ``scd2_apply``,
+    which is what later nightly loads do on the stored table.
+    """
+    history = vehicle_history_rows(_extracts(spark, data_dir))
+    return fresh_store(spark, "vehicle-history").overwrite(history, VEHICLE_TABLE)
 
 
 def policyholder_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The policyholder history over every extract."""
-    extracts = _extracts(spark, data_dir)
-    return apply_loads(
-        extracts, extract_dates(extracts), policyholder_snapshot, ["ID"], fresh_store(spark, "policyholder-history"), POLICYHOLDER_TABLE
-    )
+    """The policyholder history over every extract, applied in date order in one pass,
+    stored as a table."""
+    history = scd2_replay(policyholder_loads(_extracts(spark, data_dir)), ["ID"], "load_time")
+    return fresh_store(spark, "policyholder-history").overwrite(history, POLICYHOLDER_TABLE)
 
 
 def vehicle_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,18 +69,24 @@ def _rows(df):
     return sorted(repr(tuple(r)) for r in df.collect())
 
 
-def test_vehicle_backfill_equals_load_by_load(spark, odd_dir):
-    one_pass = dimensions.vehicle_history_backfill(spark, odd_dir)
-    by_load = dimensions.vehicle_history(spark, odd_dir)
-    assert one_pass.columns == by_load.columns
-    assert _rows(one_pass) == _rows(by_load)
-
-
-def test_policyholder_backfill_equals_load_by_load(spark, odd_dir):
-    one_pass = dimensions.policyholder_history_backfill(spark, odd_dir)
-    by_load = dimensions.policyholder_history(spark, odd_dir)
-    assert one_pass.columns == by_load.columns
-    assert _rows(one_pass) == _rows(by_load)
+def _load_by_load(spark, data_dir, snapshot_of, key, tmp_path):
+    extracts = spark.read.parquet(f"{data_dir}/policy_extracts.parquet")
+    store = TableStore(spark, root=str(tmp_path))
+    return dimensions.apply_loads(extracts, dimensions.extract_dates(extracts), snapshot_of, [key], store, "history")
+
+
+def test_vehicle_history_equals_load_by_load(spark, odd_dir, tmp_path):
+    by_load = _load_by_load(spark, odd_dir, dimensions.vehicle_snapshot, "policy_ref", tmp_path)
+    for one_pass in (dimensions.vehicle_history(spark, odd_dir), dimensions.vehicle_history_backfill(spark, odd_dir)):
+        assert one_pass.columns == by_load.columns
+        assert _rows(one_pass) == _rows(by_load)
+
+
+def test_policyholder_history_equals_load_by_load(spark, odd_dir, tmp_path):
+    by_load = _load_by_load(spark, odd_dir, dimensions.policyholder_snapshot, "ID", tmp_path)
+    for one_pass in (dimensions.policyholder_history(spark, odd_dir), dimensions.policyholder_history_backfill(spark, odd_dir)):
+        assert one_pass.columns == by_load.columns
+        assert _rows(one_pass) == _rows(by_load)
 
 
 def test_failed_copy_keeps_the_staged_snapshot(spark, tmp_path, monkeypatch):
