@@ -83,7 +83,7 @@ def vehicle_loads(extracts: DataFrame) -> DataFrame:
 
 def policyholder_loads(extracts: DataFrame) -> DataFrame:
     cols = ["ID", "BIRTH_DATE", "AGE", *domain.POLICYHOLDER_TRACKED]
-    clean = all_loads(extracts).select(*cols, "policy_ref", "load_time")
+    clean = all_loads(extracts).where(F.col("ID").isNotNull()).select(*cols, "policy_ref", "load_time")
     one = keep_lowest_per_key(clean, ["ID", "load_time"], "policy_ref").select(*cols, "load_time")
     return add_change_hash(one, domain.POLICYHOLDER_TRACKED)
 
