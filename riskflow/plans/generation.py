@@ -16,7 +16,6 @@ from riskflow.operators.claims import (
 )
 from riskflow.operators.fleet import entity_grid, sample_values, signal_catalog, spread_timestamps
 from riskflow.operators.fleet import synthesize_fleet as make_fleet
-from riskflow.operators.policies import parse_currency
 from riskflow.operators.quality import combine_rows
 from riskflow.operators.readings import add_event_date, exclude_flagged
 from riskflow.operators.signals import class_bands, classify_by_band as classify, profile_values

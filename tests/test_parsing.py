@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from riskflow.functions.text import parse_money, parse_number, parse_two_digit_year_date
 from riskflow.functions.time import epoch_ms_to_utc_date, text_to_epoch_ms

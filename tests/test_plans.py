@@ -6,7 +6,6 @@ from __future__ import annotations
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskflow.plans import dimensions, generation, policies, telemetry
 from riskflow.plans.storage import embedded_database_url
