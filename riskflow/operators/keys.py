@@ -40,16 +40,18 @@ def number_rows(
     order = [_sort_column(c) for c in (order_by or [])]
     order += [F.col(c).asc_nulls_first() for c in df.columns if c not in named]
 
+    # Within a partition, monotonically_increasing_id() is the partition id shifted left
+    # by 33 bits plus the row's position, so the position is recovered exactly.
+    bucket = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(bucket.cast("long"), 33)
     placed = (
         df.repartitionByRange(n_buckets, *order)
         .sortWithinPartitions(*order)
-        .withColumn(_BUCKET, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_BUCKET).cast("long"), 33))
+        .select("*", bucket.alias(_BUCKET), position.alias(_POS))
     )
     sizes = placed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rf_rows"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_BUCKET, F.coalesce(F.sum("_rf_rows").over(earlier), F.lit(0)).alias(_OFFSET))
     numbered = placed.join(F.broadcast(offsets), _BUCKET)
-    return numbered.withColumn(
-        name, (F.col(_OFFSET) + F.col(_POS) + F.lit(start)).cast("long")
-    ).drop(_BUCKET, _POS, _OFFSET)
+    key = (F.col(_OFFSET) + F.col(_POS) + F.lit(start)).cast("long").alias(name)
+    return numbered.select(*[F.col(c) for c in df.columns], key)
