@@ -108,3 +108,16 @@ def test_claim_jobs_on_sample_policies(spark, sample_dir):
     assert historical.where("claim_amount < 0").count() == 0
     events = generation.claim_events(spark, sample_dir)
     assert events.count() == expected_current + expected_historical == events.select("claim_id").distinct().count()
+
+
+def test_silver_and_risk_do_not_depend_on_partitioning(spark, sample_dir):
+    from riskflow.operators.risk import device_risk_summary
+    from riskflow.plans import telemetry
+
+    raw = spark.read.parquet(f"{sample_dir}/telemetry_raw.parquet")
+    results = []
+    for parts in (1, 13):
+        silver = telemetry.silver_from_raw(raw.repartition(parts))
+        summary = device_risk_summary(telemetry.flag_readings(silver))
+        results.append((sorted(map(repr, silver.collect())), sorted(map(repr, summary.collect()))))
+    assert results[0] == results[1]
