@@ -76,12 +76,15 @@ def _one_row_per_load(loads: DataFrame, key: str) -> DataFrame:
 
 
 def vehicle_loads(extracts: DataFrame) -> DataFrame:
+    """One row per policy_ref and load with the tracked vehicle columns and their hash."""
     cols = ["policy_ref", "ID", *domain.VEHICLE_TRACKED]
     snap = add_change_hash(all_loads(extracts).select(*cols, "load_time"), domain.VEHICLE_TRACKED)
     return _one_row_per_load(snap, "policy_ref")
 
 
 def policyholder_loads(extracts: DataFrame) -> DataFrame:
+    """One row per person and load (from the lowest policy_ref) with the tracked
+    attributes and their hash."""
     cols = ["ID", "BIRTH_DATE", "AGE", *domain.POLICYHOLDER_TRACKED]
     clean = all_loads(extracts).where(F.col("ID").isNotNull()).select(*cols, "policy_ref", "load_time")
     one = keep_lowest_per_key(clean, ["ID", "load_time"], "policy_ref").select(*cols, "load_time")
@@ -95,6 +98,7 @@ def extract_dates(extracts: DataFrame) -> list[dt.date]:
 
 
 def load_time(day: dt.date) -> dt.datetime:
+    """The run time of an extract: its date at 00:00 UTC."""
     return as_timestamp(day)
 
 

@@ -41,6 +41,8 @@ def _clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_from_readings(clean: DataFrame, as_of=domain.DEFAULT_AS_OF, seed: int = domain.SEED, **kw) -> DataFrame:
+    """The synthetic fleet of clean readings with the default size, prefix and span
+    (each overridable by keyword)."""
     return make_fleet(
         clean,
         as_of,

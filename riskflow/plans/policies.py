@@ -67,6 +67,7 @@ def clean_policies(
 
 
 def silver_from_raw(raw: DataFrame, as_of=domain.DEFAULT_AS_OF, medians: dict | None = None) -> DataFrame:
+    """Raw policies straight to silver; the medians come from the typed rows without the key."""
     typed = parse_currency(raw, domain.MONEY_COLUMNS)
     return clean_policies(add_surrogate_key(typed, "POLICY_ID"), as_of, medians, stats_source=typed)
 

@@ -85,6 +85,7 @@ def flag_readings(silver: DataFrame, threshold: int = domain.ANOMALY_CLASS_THRES
 
 
 def silver_from_raw(raw: DataFrame) -> DataFrame:
+    """Raw telemetry straight to silver readings."""
     return clean_readings(parse_readings(raw))
 
 
