@@ -119,3 +119,13 @@ def test_catalog_namespace_store(spark):
     assert sorted(r[0] for r in store.read("t").collect()) == [0, 10, 11, 12, 13]
     tables = [t.name for t in spark.catalog.listTables("riskflow_test_dev")]
     assert tables == ["t"]
+
+
+def test_read_table_by_name_or_path(spark, tmp_path):
+    from riskflow.sources.tables import export_parquet, read_table
+
+    by_path = export_parquet(spark.range(3), str(tmp_path / "t"))
+    assert sorted(r[0] for r in read_table(spark, str(tmp_path / "t")).collect()) == [0, 1, 2] == sorted(r[0] for r in by_path.collect())
+    store = nightly.environment_store(spark, "qa", catalog_prefix="riskflow_read")
+    store.overwrite(spark.range(2), "named")
+    assert read_table(spark, "riskflow_read_qa.named").count() == 2
