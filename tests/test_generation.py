@@ -102,3 +102,19 @@ def test_historical_claims_have_slots(spark):
     out = historical_claims(policies, AS_OF).collect()
     assert sorted(r["claim_id"] for r in out) == ["101-1", "101-2", "103-1", "103-2", "103-3", "104-1"]
     assert reconcile_totals(historical_claims(policies, AS_OF), policies).first()["policies"] == 3
+
+
+def test_one_pass_catalog_equals_separate_aggregates(spark, odd_dir):
+    from riskflow.operators.fleet import signal_catalog
+    from riskflow.operators.signals import band_arrays, class_bands, profile_values
+
+    clean = generation._clean_readings(spark, odd_dir)
+    catalog = {r["PID"]: r for r in signal_catalog(clean).collect()}
+    profile = {r["PID"]: r for r in profile_values(clean).collect()}
+    bands = {r["PID"]: sorted(map(tuple, r["bands"])) for r in band_arrays(class_bands(clean)).collect()}
+    assert set(catalog) == set(profile)
+    for pid, row in catalog.items():
+        ref = profile[pid]
+        for col in ("mean", "sd", "min_value", "max_value"):
+            assert math.isclose(row[col], ref[col], rel_tol=1e-9, abs_tol=1e-9), (pid, col, row[col], ref[col])
+        assert sorted(map(tuple, row["bands"])) == bands.get(pid, [])
