@@ -12,11 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.llm import packing, quality, sharding, simhash, token_counts
+from riskflow.llm import decontamination, packing, personal_data, quality, repeats, sharding, simhash, token_counts, url_filter
 from riskflow.llm.tables import read_table
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+URL_RULES = (
+    url_filter.UrlRule("block", "net"),
+    url_filter.UrlRule("allow", "example.net", "/en/"),
+    url_filter.UrlRule("block", "example.com", "/de/"),
+    url_filter.UrlRule("allow", "org", "/fr/"),
+)
 
 
 def _tokenizer_file(folder: str | None, name: str) -> str:
@@ -30,12 +36,41 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return token_counts.count_tokens(docs, *vocabulary).select("doc_id", "tokens.*")
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document remains without strings of 50 bytes that an earlier one has?"""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"), with_kept=False)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages may be used, by their address or by what their sites link to?"""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where does each piece of each document lie in training sequences of 2048 tokens?"""
     with open(_tokenizer_file(tokenizer_dir, PACKING_TOKENIZER), encoding="utf-8") as f:
         return packing.pack_documents(read_table(spark, data_dir, "documents"), f.read())
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where does each document hold personal data, and of what kind?"""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    count = lambda rank: F.size(F.filter("base", lambda x: x["rank"] == rank)).cast("long")
+    counts = [count(rank).alias(f"n_{kind}") for rank, kind in enumerate(personal_data.KINDS)]
+    everything = F.sort_array(F.concat("base", "learned"))
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.format_spans(F.col("base")), 256).alias("base_sha256"),
+        personal_data.format_spans(everything).alias("spans"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items, and where?"""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.inline("passages"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the quality rules, and by which counts?"""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
