@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,61 +22,58 @@ from pyspark.sql import functions as F
 
 from riskflow.llm.tables import id_and_bytes
 
-# str.split also splits at these separators, which the tokenizer takes for text.
-NOT_WHITE_SPACE = "\x1c\x1d\x1e\x1f"
-WORDS = re.compile(rf"[^\s]*(?:[{NOT_WHITE_SPACE}]+[^\s]*)*")
-# Characters for which Unicode composition changes nothing and lower-casing goes one by one.
-PLAIN_WORD = re.compile(r"[!-~¡-įı-ɏ]+")
+# Runs without white space; the four separators in the class are text to the tokenizer.
+WORDS = re.compile(r"(?:\S|[\x1c-\x1f])+")
+# The tokenizer's split pattern for lower-case Latin-1: letters, single numerals, other signs.
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^\sa-z0-9ªµºß-öø-ÿ²³¹¼-¾]+")
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-class WordIds(dict):
-    """Token ids, as little-endian unsigned 32-bit bytes, of the words met so far.
+class TokenIds(dict):
+    """Encodes texts as token ids, in little-endian unsigned 32-bit bytes.
 
-    The tokenizer never joins characters across white space, so a text's ids are its words'
-    ids in order. Plain words go straight to the tokenizer's merge model, cut by its own
-    split pattern; other words take the tokenizer's full path.
+    The tokenizer splits a text by a pattern before it merges characters, so the ids of the parts
+    met so far are kept, and only new parts go through the tokenizer's merges. That
+    serves texts whose characters its normalization leaves alone but for the case; the
+    words of other texts are looked at one by one, and take the tokenizer's full path if need be.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 150_000):
-        import regex
+    def __init__(self, tokenizer_json: str, most: int = 400_000):
         from tokenizers import Tokenizer
 
         self.most, self.tokenizer = most, Tokenizer.from_str(tokenizer_json)
-        self.split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-        self.parts: dict[str, bytes] = {}
-        self.model = self.tokenizer.model
+        self.merge = self.tokenizer.model.tokenize
+        self.split = PARTS.findall
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         spare = iter(range(0x100, 0x200))  # byte-level models write other bytes as these characters
         self.letters = [chr(b) if b in printable else chr(next(spare)) for b in range(256)]
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, part: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        if PLAIN_WORD.fullmatch(word) and "<|" not in word:
-            ids = b"".join(map(self._part, self.split.findall(word.lower())))
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= 64:
-            self[word] = ids
+        letters = part if part.isascii() and part.isprintable() else "".join([self.letters[b] for b in part.encode()])
+        ids = array("I", [token.id for token in self.merge(letters)]).tobytes()
+        if len(part) <= 64:
+            self[part] = ids
         return ids
 
-    def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            if len(self.parts) >= self.most:
-                self.parts.clear()
-            letters = part if part.isascii() else "".join([self.letters[b] for b in part.encode()])
-            ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
-            self.parts[part] = ids
-        return ids
+    def encode(self, text: str) -> bytes:
+        if _is_plain(text):
+            return b"".join(map(self.__getitem__, self.split(text.lower())))
+        return b"".join([self.encode(word) if _is_plain(word) else self._encode_fully(word) for word in WORDS.findall(text)])
+
+    def _encode_fully(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
 
-def split_words(text: str) -> list[str]:
-    """The text's runs without white space, as the tokenizer sees them."""
-    if any(c in text for c in NOT_WHITE_SPACE):
-        return [word for word in WORDS.findall(text) if word]
-    return text.split()
+def _is_plain(text: str) -> bool:
+    """Only Latin-1 characters, no special tokens, and no control characters that pattern
+    languages disagree about."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return "<|" not in text and not any(c in text for c in "\x1c\x1d\x1e\x1f\x85")
 
 
 def cut_documents(docs: DataFrame, tokenizer_json: str, sequence: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
@@ -84,12 +82,12 @@ def cut_documents(docs: DataFrame, tokenizer_json: str, sequence: int, end_id: i
     names = [c.split()[0] for c in PIECE.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_json)
+        tokens = TokenIds(tokenizer_json)
         for batch in batches:
             rows = []
             for doc_id, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = data.as_py().decode("utf-8", "replace")
-                ids = b"".join(map(words.__getitem__, split_words(text))) + end
+                ids = tokens.encode(text) + end
                 total = len(ids) // 4
                 for start in range(0, total, sequence):
                     piece = ids[4 * start : 4 * (start + sequence)]
