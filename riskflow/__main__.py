@@ -1,11 +1,11 @@
 """Run one job from the command line.
 
     python -m riskflow                       # list the jobs
-    python -m riskflow JOB DATA_DIR [--show N]
+    python -m riskflow JOB DATA_DIR [--target FOLDER] [--show N]
 
 The job reads its input tables from DATA_DIR and its result is counted and, with
 --show, its first rows printed. Jobs that store tables write them under the session's
-spark.checkpoint.dir.
+spark.checkpoint.dir, or under --target, where the next run with that target continues.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ def main() -> None:
     parser.add_argument("job", nargs="?", help="job name; omit to list the jobs")
     parser.add_argument("data_dir", nargs="?", help="folder with the input tables")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--target", help="folder with tables that this run continues, for jobs that keep some")
     args = parser.parse_args()
     registry = jobs()
     if not args.job:
@@ -46,8 +47,10 @@ def main() -> None:
         return
     if args.job not in registry or not args.data_dir:
         parser.error(f"give a job from the list and a data folder, not {args.job!r}")
+    if args.target and "target" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"{args.job} keeps no tables between runs")
     spark = SparkSession.builder.appName(f"riskflow-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    result = registry[args.job](spark, args.data_dir, **({"target": args.target} if args.target else {}))
     print(f"{args.job}: {result.count()} rows")
     if args.show:
         result.show(args.show, truncate=False)
