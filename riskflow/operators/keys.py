@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskflow.session import shuffle_partitions
+from riskflow.session import materialize, shuffle_partitions
 
 _BUCKET = "_rf_bucket"
 _POS = "_rf_pos"
@@ -33,6 +33,9 @@ def number_rows(
     plus its position in its own bucket. The bucket offsets are one row per bucket,
     so broadcasting them is bounded by ``buckets``. Identical rows are interchangeable,
     so the numbering does not depend on how the input was split.
+
+    Range bounds come from a sample and can differ between two evaluations, so the placed
+    rows are stored before they are counted and numbered.
     """
     spark = df.sparkSession
     n_buckets = buckets or shuffle_partitions(spark)
@@ -49,9 +52,42 @@ def number_rows(
         .sortWithinPartitions(*order)
         .select("*", bucket.alias(_BUCKET), position.alias(_POS))
     )
+    placed = materialize(placed, "numbered-rows")
     sizes = placed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rf_rows"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_BUCKET, F.coalesce(F.sum("_rf_rows").over(earlier), F.lit(0)).alias(_OFFSET))
     numbered = placed.join(F.broadcast(offsets), _BUCKET)
     key = (F.col(_OFFSET) + F.col(_POS) + F.lit(start)).cast("long").alias(name)
     return numbered.select(*[F.col(c) for c in df.columns], key)
+
+
+CONTENT, COPY = "content_hash", "copy_no"
+
+
+def carry_keys(rows: DataFrame, known: DataFrame | None, name: str, group: str) -> tuple[DataFrame, DataFrame]:
+    """Add the long key ``name`` to a new full load, keeping the keys of earlier loads.
+
+    ``known`` is the key table that the last call returned, None at first. An unchanged row
+    keeps its key, and repeated rows keep one each. If exactly one of a ``group``'s rows
+    changed since, it keeps its key too. All other rows get new keys above the highest
+    ever given. Returns the rows with their keys, and the key table to store for next time,
+    which also remembers rows that are missing now.
+    """
+    content = F.sha2(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}), 256)
+    marked = rows.withColumn(CONTENT, content).withColumn(COPY, F.row_number().over(Window.partitionBy(CONTENT).orderBy(CONTENT)))
+    keys = [name, group, CONTENT, COPY]
+    if known is None:
+        keyed = materialize(number_rows(marked, name), "keyed-rows")
+        return keyed.drop(CONTENT, COPY), keyed.select(*keys)
+    found = materialize(marked.join(known.select(CONTENT, COPY, name), [CONTENT, COPY], "left"), "known-rows")
+    changed = found.where(F.col(name).isNull()).drop(name)
+    gone = known.join(found.select(CONTENT, COPY), [CONTENT, COPY], "left_anti")
+    one = changed.groupBy(group).agg(F.count(F.lit(1)).alias("_rf_n")).where("_rf_n = 1").select(group)
+    moved = gone.groupBy(group).agg(F.count(F.lit(1)).alias("_rf_n"), F.min(name).alias(name)).where("_rf_n = 1").select(group, name)
+    changed = changed.join(one.join(moved, group), group, "left")
+    highest = known.agg(F.max(name)).first()[0]
+    new = number_rows(changed.where(F.col(name).isNull()).drop(name), name, start=0 if highest is None else highest + 1)
+    kept = found.where(F.col(name).isNotNull()).unionByName(changed.where(F.col(name).isNotNull()))
+    keyed = materialize(kept.unionByName(new), "keyed-rows")
+    missing = known.join(keyed.select(name), name, "left_anti")
+    return keyed.select(*rows.columns, name), keyed.select(*keys).unionByName(missing.select(*keys))

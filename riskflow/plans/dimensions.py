@@ -182,20 +182,6 @@ def policyholder_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return fresh_store(spark, "policyholder-history").overwrite(history, POLICYHOLDER_TABLE)
 
 
-def vehicle_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicle history over every extract, built in one pass: one window per policy
-    over its loads instead of one full rewrite per load. Gives the same rows as
-    applying the extracts one by one."""
-    history = scd2_replay(vehicle_loads(_extracts(spark, data_dir)), ["policy_ref"], "load_time")
-    return fresh_store(spark, "vehicle-backfill").overwrite(history, VEHICLE_TABLE)
-
-
-def policyholder_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The policyholder history over every extract, built in one pass."""
-    history = scd2_replay(policyholder_loads(_extracts(spark, data_dir)), ["ID"], "load_time")
-    return fresh_store(spark, "policyholder-backfill").overwrite(history, POLICYHOLDER_TABLE)
-
-
 def vehicle_history_rows(extracts: DataFrame) -> DataFrame:
     """The vehicle history that applying these extracts in date order leaves (one pass)."""
     return scd2_replay(vehicle_loads(extracts), ["policy_ref"], "load_time")

@@ -8,20 +8,14 @@ from riskflow.session import run_dir
 from riskflow.sources.tables import TableStore
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_input(spark: SparkSession, data_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """The input table ``name`` of a data folder (``<data_dir>/<name>.parquet``).
 
-    With ``spread``, an input that arrives in fewer splits than the session has task
-    slots (a single small file, say) is hash-partitioned over all slots before the
-    per-row parsing runs. A large input already has more splits than slots and is
-    read as it is, without a shuffle.
+    An input in too few splits for its parsing, such as one compressed file, can be dealt
+    out to ``partitions`` tasks; that costs a shuffle of the whole input.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots, *df.columns)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def fresh_store(spark: SparkSession, label: str) -> TableStore:

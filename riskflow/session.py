@@ -10,10 +10,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder of this session (``spark.checkpoint.dir``).
 
@@ -44,9 +50,28 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     instead of recomputing (and reshuffling) the whole plan, and a lost executor's work
     is reread rather than recomputed from the raw input.
     """
-    path = run_dir(df.sparkSession, label) + "/data"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    path = run_dir(df.sparkSession, label)
+    if (own := _scratch.get()) is not None:
+        own.append(path)
+    df.write.mode("overwrite").parquet(path + "/data")
+    return df.sparkSession.read.parquet(path + "/data")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that ``materialize`` stored in it.
+
+    For jobs that have written their result by then, such as the stages of a batch. The
+    block covers its own thread only.
+    """
+    own: list[str] = []
+    token = _scratch.set(own)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for path in own:
+            delete_path(spark, path)
 
 
 def delete_path(spark: SparkSession, path: str) -> None:
@@ -65,6 +90,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, sorted; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(status.getPath().getName()) for status in fs.listStatus(hadoop_path))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, or its default parallelism when the
     setting is not a number."""

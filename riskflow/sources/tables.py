@@ -1,4 +1,10 @@
-"""Layer tables addressed by catalog namespace or by folder, with safe full replaces."""
+"""Layer tables addressed by catalog namespace or by folder, with safe full replaces.
+
+With plain file formats, every full replace writes a complete new snapshot once, in a folder
+of its own, and the table then means that snapshot. A write that fails part way changes
+nothing, and a table can be replaced by a transform of itself. Earlier snapshots stay until
+the storage's retention rules expire them.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskflow.session import delete_path, path_exists
+from riskflow.session import folder_names, path_exists
 
-# Formats whose overwrite is a single atomic commit; plain file formats are staged.
+# Formats whose overwrite is a single atomic commit; plain file formats use snapshots.
 TRANSACTIONAL_FORMATS = frozenset({"delta", "iceberg"})
+_SNAPSHOT = "snapshot-"
 
 
 @dataclass(frozen=True)
@@ -33,64 +40,79 @@ class TableStore:
             raise ValueError("give exactly one of root or namespace")
 
     def location(self, name: str) -> str:
+        """The table's name in the catalog, or its folder."""
         return f"{self.namespace}.{name}" if self.namespace else f"{self.root}/{name}"
 
+    def _snapshots(self, name: str) -> list[str]:
+        """Complete snapshots of a folder table, oldest first. Spark marks a finished write."""
+        folder = self.location(name)
+        found = [x for x in folder_names(self.spark, folder) if x.startswith(_SNAPSHOT)]
+        return [f"{folder}/{x}" for x in found if path_exists(self.spark, f"{folder}/{x}/_SUCCESS")]
+
     def exists(self, name: str) -> bool:
+        """Whether the table has been written completely at least once."""
         if self.namespace:
             return bool(self.spark.catalog.tableExists(self.location(name)))
-        return path_exists(self.spark, self.location(name))
+        if self.fmt in TRANSACTIONAL_FORMATS:
+            return path_exists(self.spark, self.location(name))
+        # Streams write into the folder itself and keep their own record of finished files.
+        return bool(self._snapshots(name)) or path_exists(self.spark, f"{self.location(name)}/_spark_metadata/0")
 
     def read(self, name: str) -> DataFrame:
         if self.namespace:
             return self.spark.read.table(self.location(name))
-        return self.spark.read.format(self.fmt).load(self.location(name))
+        snapshots = [] if self.fmt in TRANSACTIONAL_FORMATS else self._snapshots(name)
+        return self.spark.read.format(self.fmt).load(snapshots[-1] if snapshots else self.location(name))
 
-    def _write(self, df: DataFrame, name: str, mode: str, partition_by: Sequence[str] | None) -> None:
+    def _write(self, df: DataFrame, folder: str, mode: str, partition_by: Sequence[str] | None) -> None:
         writer = df.write.format(self.fmt).mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if self.namespace:
-            writer.saveAsTable(self.location(name))
-        else:
-            writer.save(self.location(name))
+        writer.save(folder)
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
-        """Replace a table with a full snapshot and return the stored table.
-
-        With a transactional format this is one overwrite, and so is the first write of
-        a table that does not exist yet. Otherwise, with plain files, the snapshot is
-        first written completely to a staging table, and only then copied over the
-        target, so a job that fails while computing leaves the previous contents
-        readable, and a table can be replaced by a transform of itself.
-        """
+        """Replace a table with a full snapshot and return the stored table."""
         if self.namespace:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
-        if self.fmt in TRANSACTIONAL_FORMATS or not self.exists(name):
-            self._write(df, name, "overwrite", partition_by)
-            return self.read(name)
-        staging = f"{name}__staging_{uuid.uuid4().hex[:10]}"
-        self._write(df, staging, "overwrite", partition_by)
-        try:
-            self._write(self.read(staging), name, "overwrite", partition_by)
-        except Exception as err:
-            # The staging table is the only complete copy now; keep it for recovery.
-            raise RuntimeError(f"replacing {self.location(name)} failed; the new snapshot is kept at {self.location(staging)}") from err
-        self.drop_own(staging)
+        if self.fmt in TRANSACTIONAL_FORMATS:
+            if self.namespace:
+                writer = df.write.format(self.fmt).mode("overwrite")
+                (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(self.location(name))
+            else:
+                self._write(df, self.location(name), "overwrite", partition_by)
+        elif self.namespace:
+            self._replace_catalog_table(df, name, partition_by)
+        else:
+            number = 1 + max((int(x.split("-")[1]) for x in folder_names(self.spark, self.location(name)) if x.startswith(_SNAPSHOT)), default=0)
+            self._write(df, f"{self.location(name)}/{_SNAPSHOT}{number:08d}-{uuid.uuid4().hex[:8]}", "errorifexists", partition_by)
         return self.read(name)
 
+    def _replace_catalog_table(self, df: DataFrame, name: str, partition_by: Sequence[str] | None) -> None:
+        """Write the snapshot beside the namespace's tables, then point the table at it."""
+        table = self.location(name)
+        folder = f"{self.spark.catalog.getDatabase(self.namespace).locationUri}/{name}-{_SNAPSHOT}{uuid.uuid4().hex[:12]}"
+        self._write(df, folder, "errorifexists", partition_by)
+        columns = lambda frame: [(f.name, f.dataType) for f in frame.schema]
+        if self.exists(name) and not partition_by and columns(self.read(name)) == columns(df):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        else:
+            # The catalog only forgets the old table here: its files are not the table's own.
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.catalog.createTable(table, path=folder, source=self.fmt)
+            if partition_by:
+                self.spark.catalog.recoverPartitions(table)
+        self.spark.catalog.refreshTable(table)
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Add rows to a table (creating it if needed) and return the stored table."""
+        if not self.exists(name):
+            return self.overwrite(df, name)
         if self.namespace:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}")
-        self._write(df, name, "append", None)
-        return self.read(name)
-
-    def drop_own(self, name: str) -> None:
-        """Remove a table this store created in the same run (staging tables)."""
-        if self.namespace:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.location(name)}")
+            df.write.format(self.fmt).mode("append").saveAsTable(self.location(name))
         else:
-            delete_path(self.spark, self.location(name))
+            snapshots = [] if self.fmt in TRANSACTIONAL_FORMATS else self._snapshots(name)
+            self._write(df, snapshots[-1] if snapshots else self.location(name), "append", None)
+        return self.read(name)
 
 
 def read_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet") -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskflow.plans import dimensions, nightly
+from riskflow.session import folder_names, shared_dir
 from riskflow.sources.tables import TableStore
 
 
@@ -77,36 +79,56 @@ def _load_by_load(spark, data_dir, snapshot_of, key, tmp_path):
 
 def test_vehicle_history_equals_load_by_load(spark, odd_dir, tmp_path):
     by_load = _load_by_load(spark, odd_dir, dimensions.vehicle_snapshot, "policy_ref", tmp_path)
-    for one_pass in (dimensions.vehicle_history(spark, odd_dir), dimensions.vehicle_history_backfill(spark, odd_dir)):
-        assert one_pass.columns == by_load.columns
-        assert _rows(one_pass) == _rows(by_load)
+    one_pass = dimensions.vehicle_history(spark, odd_dir)
+    assert one_pass.columns == by_load.columns
+    assert _rows(one_pass) == _rows(by_load)
 
 
 def test_policyholder_history_equals_load_by_load(spark, odd_dir, tmp_path):
     by_load = _load_by_load(spark, odd_dir, dimensions.policyholder_snapshot, "ID", tmp_path)
-    for one_pass in (dimensions.policyholder_history(spark, odd_dir), dimensions.policyholder_history_backfill(spark, odd_dir)):
-        assert one_pass.columns == by_load.columns
-        assert _rows(one_pass) == _rows(by_load)
+    one_pass = dimensions.policyholder_history(spark, odd_dir)
+    assert one_pass.columns == by_load.columns
+    assert _rows(one_pass) == _rows(by_load)
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_failed_writes_change_nothing(spark, tmp_path, in_catalog):
+    where = {"namespace": "riskflow_failing"} if in_catalog else {"root": str(tmp_path)}
+    store = TableStore(spark, **where)
+    # Made up for the test: one of several tasks fails while the others have written files.
+    failing = spark.range(0, 40, 1, 4).select(F.when(F.col("id") == 35, F.raise_error(F.lit("disk lost")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="disk lost"):
+        store.overwrite(failing, "t")
+    assert not store.exists("t")
+    store.overwrite(spark.range(3), "t")
+    with pytest.raises(Exception, match="disk lost"):
+        store.overwrite(failing, "t")
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2]
+    assert store.overwrite(spark.range(9), "t").count() == 9
+    assert store.append(spark.range(2), "t").count() == 11
 
 
-def test_failed_copy_keeps_the_staged_snapshot(spark, tmp_path, monkeypatch):
-    store = TableStore(spark, root=str(tmp_path))
-    store.overwrite(spark.range(3), "t")
-    original = TableStore._write
-
-    def fail_on_target(self, df, name, mode, partition_by):
-        if name == "t":
-            raise OSError("disk lost")  # made up for the test
-        return original(self, df, name, mode, partition_by)
-
-    monkeypatch.setattr(TableStore, "_write", fail_on_target)
-    try:
-        store.overwrite(spark.range(10), "t")
-    except RuntimeError as err:
-        staged = str(err).rsplit(" ", 1)[-1]
-    monkeypatch.setattr(TableStore, "_write", original)
-    assert spark.read.parquet(staged).count() == 10
-    assert store.read("t").count() == 3
+def test_policy_keys_are_kept_between_loads(spark, sample_dir, tmp_path):
+    raw = spark.read.parquet(f"{sample_dir}/policy_raw.parquet")
+    telemetry = spark.read.parquet(f"{sample_dir}/telemetry_raw.parquet").limit(200)
+    store = nightly.environment_store(spark, "qa", root=str(tmp_path))
+    nightly.run_batch(spark, raw, telemetry, store, as_of="2026-03-02")
+    single = raw.groupBy("ID").count().where("count = 1").orderBy("ID").first().ID
+    added = raw.where(F.col("ID") == single).withColumn("ID", F.lit(0).cast("long"))
+    nightly.run_batch(spark, raw.unionByName(added), telemetry, store, as_of="2026-03-03")
+    vehicles = store.read("dim_vehicle")
+    assert vehicles.where("NOT is_current").count() == 0 and vehicles.count() == raw.count() + 1
+    longer = raw.withColumn("TIF", F.when(F.col("ID") == single, F.col("TIF") + 1).otherwise(F.col("TIF")))
+    nightly.run_batch(spark, longer.unionByName(added), telemetry, store, as_of="2026-03-04")
+    vehicles = store.read("dim_vehicle")
+    assert vehicles.where("NOT is_current").count() == 1
+    assert vehicles.where("is_current").count() == vehicles.select("POLICY_ID").distinct().count() == raw.count() + 1
+
+
+def test_a_batch_leaves_no_intermediate_tables(spark, sample_dir, tmp_path):
+    before = set(folder_names(spark, f"{shared_dir(spark)}/riskflow"))
+    nightly.nightly_batch_run(spark, sample_dir, target=str(tmp_path)).collect()
+    assert set(folder_names(spark, f"{shared_dir(spark)}/riskflow")) == before
 
 
 def test_catalog_namespace_store(spark):
