@@ -39,8 +39,13 @@ def strip_prefix(df: DataFrame, cols: Sequence[str], prefix: str = "z_") -> Data
 
 
 def title_case(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """First letter of each word upper case, the rest lower case."""
-    return df.withColumns({c: F.initcap(F.col(c)) for c in cols})
+    """First letter of each word upper case, the rest lower case; any white space parts words."""
+
+    def titled(text: Column) -> Column:
+        words = F.regexp_extract_all(text, F.lit(r"\s+|\S+"), F.lit(0))
+        return F.array_join(F.transform(words, F.initcap), "")
+
+    return df.withColumns({c: titled(F.col(c)) for c in cols})
 
 
 def parse_date(

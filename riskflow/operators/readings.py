@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.text import parse_number
 from riskflow.functions.time import epoch_ms_to_utc_date, text_to_epoch_ms
+from riskflow.session import materialize
 
 
 def epoch_ms(ms_col: str, text_col: str, fmt: str) -> Column:
@@ -100,9 +101,9 @@ def flag_outliers(
     equal is never flagged, so rounding in the mean cannot flag a constant signal. The
     flag is null where the group, the value or the mean is null.
 
-    The statistics are one row per group, joined back on the group key. Adaptive
-    execution turns that join into a broadcast when the statistics turn out small, and
-    otherwise keeps a sort-merge join whose skewed partitions it splits.
+    The statistics are one row per group. They are stored before they are joined back, so
+    Spark knows their size when it plans the join: a small table is broadcast and the
+    values are not shuffled at all.
     """
     stats = (
         df.where(F.col(by).isNotNull())
@@ -114,7 +115,7 @@ def flag_outliers(
             F.max(value).alias("_rf_max"),
         )
     )
-    joined = df.join(stats, by, "left")
+    joined = df.join(materialize(stats, "outlier-statistics"), by, "left")
     v = F.col(value)
     deviates = F.abs(v - F.col("_rf_mean")) > F.lit(k) * F.col("_rf_sd")
     flag = (

@@ -7,9 +7,14 @@ import uuid
 
 import pytest
 
+from riskflow.operators.claims import claim_events, current_claims, historical_claims, union_claims
+from riskflow.operators.keys import number_rows
+from riskflow.operators.readings import flag_outliers
+from riskflow.operators.signals import class_bands, classify_by_band
 from riskflow.plans import dimensions, generation, policies, telemetry
 from riskflow.plans.storage import embedded_database_url
-from riskflow.sources.jdbc import read_jdbc, write_jdbc
+from riskflow.sources.files import write_csv
+from riskflow.sources.jdbc import load_csv_to_jdbc, read_jdbc, write_jdbc
 
 JOBS = [
     telemetry.device_risk_ranking,
@@ -39,6 +44,40 @@ def test_position_split_scans_once(spark, sample_dir):
     assert "Union" not in plan
 
 
+def test_statistics_are_joined_without_shuffling_the_readings(spark):
+    readings = spark.range(100).selectExpr("CAST(id % 3 AS STRING) AS PID", "CAST(id AS DOUBLE) AS value", "0 AS alarm_class")
+    for df in (flag_outliers(readings), classify_by_band(readings, class_bands(readings))):
+        plan = _plan(df)
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_claims_come_from_one_pass(spark, sample_dir):
+    silver = policies.silver_from_raw(spark.read.parquet(f"{sample_dir}/policy_raw.parquet"))
+    events = claim_events(silver, "2026-03-30")
+    assert "Union" not in events._jdf.queryExecution().optimizedPlan().toString()
+    parts = union_claims(historical_claims(silver, "2026-03-30"), current_claims(silver, "2026-03-30"))
+    assert sorted(map(repr, events.collect())) == sorted(map(repr, parts.collect()))
+
+
+def test_keys_are_distinct_without_exchange_reuse(spark):
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        numbered = number_rows(spark.range(50_000).selectExpr("id % 977 AS a", "id % 13 AS b"), "n")
+        assert sorted(r.n for r in numbered.select("n").collect()) == list(range(50_000))
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+
+
+def test_csv_export_goes_to_a_database_and_comes_back_in_slices(spark, tmp_path):
+    rows = spark.createDataFrame([(i, f"n {i}") for i in range(40)], "ID long, note string")
+    write_csv(rows, str(tmp_path / "export"))
+    url = embedded_database_url(f"test_{uuid.uuid4().hex[:8]}")
+    back = load_csv_to_jdbc(spark, str(tmp_path / "export"), url, "EXPORTED", schema=rows.schema, column="ID")
+    assert back.rdd.getNumPartitions() > 1
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_sliced_database_scan_reads_every_row_once(spark):
     url = embedded_database_url(f"test_{uuid.uuid4().hex[:8]}")
     rows = [(i, f"r{i}") for i in range(-5, 60)] + [(None, "null key"), (10_000, "far")]
