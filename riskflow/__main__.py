@@ -15,9 +15,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from riskflow.plans import dimensions, generation, nightly, policies, storage, stream, telemetry
+from riskflow.plans import dimensions, generation, nightly, policies, reporting, storage, stream, telemetry
 
-MODULES = (policies, telemetry, generation, dimensions, storage, stream, nightly)
+MODULES = (policies, telemetry, generation, dimensions, storage, stream, nightly, reporting)
 
 
 def jobs() -> dict:

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskflow.session import shuffle_partitions
+
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
@@ -20,7 +22,7 @@ def _all_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.sparkSession.range(1).select(F.explode(names).alias("column_name"))
 
 
-def lower_medians(df: DataFrame, cols: Sequence[str], buckets: int = 100) -> DataFrame:
+def lower_medians(df: DataFrame, cols: Sequence[str], buckets: int | None = None) -> DataFrame:
     """Exact lower median of each column: the smallest observed v with at least half
     of the non-null values <= v (2 for 1, 2, 3, 4).
 
@@ -30,8 +32,10 @@ def lower_medians(df: DataFrame, cols: Sequence[str], buckets: int = 100) -> Dat
     ``buckets`` ranges of about equally many distinct values; the bucket holding rank
     ceil(n/2) is found from per-bucket totals; and only that bucket's distinct values
     are ordered to find the exact value. Any cut gives the exact answer; the sketch
-    only keeps the last step small.
+    only keeps the last step small. By default there are 100 ranges, and more where the
+    session is set up with over 1,000 shuffle partitions.
     """
+    buckets = buckets or max(100, shuffle_partitions(df.sparkSession) // 10)
     values = _long_values(df, cols)
     hist = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
     probs = [i / buckets for i in range(1, buckets)]

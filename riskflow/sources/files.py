@@ -11,7 +11,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
     With ``schema`` every column keeps its declared type (nothing is inferred, and
     white space inside fields is kept); without it types are inferred, which costs an
-    extra pass and should stay out of production jobs.
+    extra pass and should stay out of production jobs. Every line is one row: an export
+    with line breaks inside fields is rejected.
     """
     reader = (
         spark.read.option("header", True)
