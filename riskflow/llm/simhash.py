@@ -99,6 +99,7 @@ def _link_cell(x: np.ndarray, max_bits: int) -> tuple[list, list]:
 
 def link_sorted_cells(cell: np.ndarray, x: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links inside the cells of arrays sorted by cell."""
+    x = x.view(np.uint64)  # bits of signed numbers would be counted in their absolute value
     edges = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1], [True])))
     sizes = np.diff(edges)
     a, b = [], []
@@ -116,8 +117,8 @@ def link_sorted_cells(cell: np.ndarray, x: np.ndarray, max_bits: int) -> tuple[n
         near = at[np.bitwise_count(x[at] ^ x[at + lag]) <= max_bits]
         a.append(x[near])
         b.append(x[near + lag])
-    none = [np.zeros(0, np.int64)]
-    return np.concatenate(a or none), np.concatenate(b or none)
+    none = [np.zeros(0, np.uint64)]
+    return np.concatenate(a or none).view(np.int64), np.concatenate(b or none).view(np.int64)
 
 
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4, cell_groups: int = 3) -> DataFrame:
