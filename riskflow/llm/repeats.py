@@ -31,6 +31,7 @@ from riskflow.session import shuffle_partitions
 GRAM = 24  # long enough that different passages rarely share one
 MOST_WINDOWS = 64  # in one record, so that very periodic texts don't make long ones
 BATCH_BYTES = 1 << 21
+PARTS = 16  # in which a task searches a bucket's records, one after the other
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -137,7 +138,7 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(dict(zip(("bucket", "doc_id", "keys"), zip(*rows[at : at + 50_000]))), _schema("bucket int, doc_id long, keys binary"))
 
 
-_RECORDS = "bucket int, ids binary, starts binary, sizes binary, text binary"
+_RECORDS = "bucket int, part int, ids binary, starts binary, sizes binary, text binary"
 
 
 def _collect_records(length: int, buckets: int):
@@ -145,16 +146,16 @@ def _collect_records(length: int, buckets: int):
     and text."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[tuple]] = {}
+        parts: dict[tuple[int, int], list[tuple]] = {}
         size = 0
 
         def give() -> pa.RecordBatch:
             rows = []
-            for bucket, own in parts.items():
+            for place, own in parts.items():
                 ids, starts, sizes, text = zip(*own)
-                rows.append((bucket, _ints(np.array(ids), "<i8"), _ints(np.array(starts), "<i8"), _ints(np.array(sizes), "<u4"), b"".join(text)))
+                rows.append((*place, _ints(np.array(ids), "<i8"), _ints(np.array(starts), "<i8"), _ints(np.array(sizes), "<u4"), b"".join(text)))
             parts.clear()
-            return pa.RecordBatch.from_pydict(dict(zip(("bucket", "ids", "starts", "sizes", "text"), zip(*rows))), _schema(_RECORDS))
+            return pa.RecordBatch.from_pydict(dict(zip(("bucket", "part", "ids", "starts", "sizes", "text"), zip(*rows))), _schema(_RECORDS))
 
         for batch in batches:
             for doc_id, data, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
@@ -164,9 +165,10 @@ def _collect_records(length: int, buckets: int):
                 key = keys[start]
                 wanted = np.concatenate([np.frombuffer(x["keys"], "<u4").astype(np.uint64) << np.uint64(32) | np.uint64(x["bucket"]) for x in shared])
                 chosen = np.isin(key >> np.uint64(32) << np.uint64(32) | key % np.uint64(buckets), wanted)
-                for a, b, bucket in zip(start[chosen].tolist(), end[chosen].tolist(), (key[chosen] % np.uint64(buckets)).tolist()):
+                bucket, part = key[chosen] % np.uint64(buckets), key[chosen] // np.uint64(buckets) % np.uint64(PARTS)
+                for a, b, place in zip(start[chosen].tolist(), end[chosen].tolist(), zip(bucket.tolist(), part.tolist())):
                     text = data[a : b + length - 1]
-                    parts.setdefault(bucket, []).append((doc_id, a, len(text), text))
+                    parts.setdefault(place, []).append((doc_id, a, len(text), text))
                     size += len(text)
                 if size >= 4 * BATCH_BYTES:
                     yield give()
@@ -192,11 +194,24 @@ def common_prefix_intervals(prefix: list[int], least: int) -> Iterator[tuple[int
 
 
 def repeats_to_remove(doc: np.ndarray, start: np.ndarray, size: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Maximal repeats of ``length`` bytes or more among records, as spans ``(doc, start, end)`` of
-    every occurrence outside the smallest document.
+    """Repeats of ``length`` bytes or more among records, as spans ``(doc, start, end)`` of every
+    occurrence outside the smallest document.
 
-    Record r has ``size[r]`` bytes of ``text`` and lies at ``start[r]`` of document ``doc[r]``.
+    Record r has ``size[r]`` bytes of ``text`` and lies at ``start[r]`` of document ``doc[r]``. Records
+    equal to one of a smaller document are repeats as a whole; only the others are searched.
     """
+    end, data = np.cumsum(size), text.tobytes()
+    smallest: dict[bytes, int] = {}
+    copied = np.zeros(len(doc), bool)
+    for r in np.argsort(doc, kind="stable").tolist():
+        copied[r] = smallest.setdefault(data[end[r] - size[r] : end[r]], doc[r]) < doc[r]
+    found = maximal_repeats(doc[~copied], start[~copied], size[~copied], text[np.repeat(~copied, size)], length)
+    whole = doc[copied], start[copied], start[copied] + size[copied]
+    return tuple(np.concatenate(pair) for pair in zip(whole, found))
+
+
+def maximal_repeats(doc: np.ndarray, start: np.ndarray, size: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for records without copies, by their suffix array and its intervals."""
     begin = np.cumsum(size) - size
     windows = size - length + 1
     record = np.repeat(np.arange(len(size)), windows)
@@ -250,12 +265,12 @@ def repeats_to_remove(doc: np.ndarray, start: np.ndarray, size: np.ndarray, text
 
 def _find_repeats(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[tuple]] = {}
+        parts: dict[tuple[int, int], list[tuple]] = {}
         for batch in batches:
-            for bucket, ids, starts, sizes, text in zip(*(column.to_pylist() for column in batch.columns)):
-                parts.setdefault(bucket, []).append((np.frombuffer(ids, "<i8"), np.frombuffer(starts, "<i8"), np.frombuffer(sizes, "<u4").astype(np.int64), np.frombuffer(text, np.uint8)))
-        for bucket in sorted(parts):
-            doc, start, end = repeats_to_remove(*map(np.concatenate, zip(*parts.pop(bucket))), length)
+            for bucket, part, ids, starts, sizes, text in zip(*(column.to_pylist() for column in batch.columns)):
+                parts.setdefault((bucket, part), []).append((np.frombuffer(ids, "<i8"), np.frombuffer(starts, "<i8"), np.frombuffer(sizes, "<u4").astype(np.int64), np.frombuffer(text, np.uint8)))
+        for place in sorted(parts):
+            doc, start, end = repeats_to_remove(*map(np.concatenate, zip(*parts.pop(place))), length)
             order = np.lexsort((start, doc))
             doc, start, end = doc[order], start[order], end[order]
             rows = [(int(doc[a]), _ints(np.stack((start[a : a + n], end[a : a + n])), "<i8")) for a, n in zip(*_grouped(doc))]
@@ -316,4 +331,6 @@ def remove_repeats(
 
     marked = named.join(known.hint("merge"), "doc_id", "left").select("doc_id", "data", "first", "spans")
     nameless = texts.filter("doc_id IS NULL").select("doc_id", "data", F.lit(None).cast("boolean").alias("first"), F.lit(None).cast("array<binary>").alias("spans"))
-    return marked.union(nameless).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    # United only now, as a union below would keep the last join from sharing the shuffle.
+    return marked.mapInArrow(cut, schema).union(nameless.mapInArrow(cut, schema))
