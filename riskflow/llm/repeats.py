@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -138,24 +139,24 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict(dict(zip(("bucket", "doc_id", "keys"), zip(*rows[at : at + 50_000]))), _schema("bucket int, doc_id long, keys binary"))
 
 
-_RECORDS = "bucket int, part int, ids binary, starts binary, sizes binary, text binary"
+_RECORDS = "bucket int, counts binary, ids binary, starts binary, sizes binary, text binary"
 
 
 def _collect_records(length: int, buckets: int):
     """Per bucket and batch: every stretch of windows with a shared key, with its document, place
-    and text."""
+    and text, sorted by the part it belongs to, and how many belong to each part."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[tuple[int, int], list[tuple]] = {}
+        found: dict[int, list[tuple]] = {}
         size = 0
 
         def give() -> pa.RecordBatch:
             rows = []
-            for place, own in parts.items():
-                ids, starts, sizes, text = zip(*own)
-                rows.append((*place, _ints(np.array(ids), "<i8"), _ints(np.array(starts), "<i8"), _ints(np.array(sizes), "<u4"), b"".join(text)))
-            parts.clear()
-            return pa.RecordBatch.from_pydict(dict(zip(("bucket", "part", "ids", "starts", "sizes", "text"), zip(*rows))), _schema(_RECORDS))
+            for bucket, own in found.items():
+                part, ids, starts, sizes, text = zip(*sorted(own, key=itemgetter(0)))
+                rows.append((bucket, _ints(np.bincount(part, minlength=PARTS), "<u4"), _ints(np.array(ids), "<i8"), _ints(np.array(starts), "<i8"), _ints(np.array(sizes), "<u4"), b"".join(text)))
+            found.clear()
+            return pa.RecordBatch.from_pydict(dict(zip(("bucket", "counts", "ids", "starts", "sizes", "text"), zip(*rows))), _schema(_RECORDS))
 
         for batch in batches:
             for doc_id, data, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
@@ -166,19 +167,36 @@ def _collect_records(length: int, buckets: int):
                 wanted = np.concatenate([np.frombuffer(x["keys"], "<u4").astype(np.uint64) << np.uint64(32) | np.uint64(x["bucket"]) for x in shared])
                 chosen = np.isin(key >> np.uint64(32) << np.uint64(32) | key % np.uint64(buckets), wanted)
                 bucket, part = key[chosen] % np.uint64(buckets), key[chosen] // np.uint64(buckets) % np.uint64(PARTS)
-                for a, b, place in zip(start[chosen].tolist(), end[chosen].tolist(), zip(bucket.tolist(), part.tolist())):
+                for a, b, place, k in zip(*(x.tolist() for x in (start[chosen], end[chosen], bucket, part))):
                     text = data[a : b + length - 1]
-                    parts.setdefault(place, []).append((doc_id, a, len(text), text))
+                    found.setdefault(place, []).append((k, doc_id, a, len(text), text))
                     size += len(text)
                 if size >= 4 * BATCH_BYTES:
                     yield give()
                     size = 0
-        if parts:
+        if found:
             yield give()
 
     return collect
 
 
+def _split_records(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, ...]]]:
+    """The records of each bucket and part: documents, places, sizes and text."""
+    buckets: dict[int, list[tuple]] = {}
+    for batch in batches:
+        for bucket, counts, ids, starts, sizes, text in zip(*(column.to_pylist() for column in batch.columns)):
+            sizes = np.frombuffer(sizes, "<u4").astype(np.int64)
+            record = np.concatenate(([0], np.cumsum(np.frombuffer(counts, "<u4"), dtype=np.int64)))
+            byte = np.concatenate(([0], np.cumsum(sizes)))[record]
+            buckets.setdefault(bucket, []).append((record, byte, np.frombuffer(ids, "<i8"), np.frombuffer(starts, "<i8"), sizes, np.frombuffer(text, np.uint8)))
+    for bucket in sorted(buckets):
+        blobs = buckets.pop(bucket)
+        for k in range(PARTS):
+            own = [(*(x[record[k] : record[k + 1]] for x in (ids, starts, sizes)), text[byte[k] : byte[k + 1]]) for record, byte, ids, starts, sizes, text in blobs]
+            if any(len(x[0]) for x in own):
+                yield own
+
+
 def common_prefix_intervals(prefix: list[int], least: int) -> Iterator[tuple[int, int, int]]:
     """Intervals ``(length, first, last)`` of a suffix array whose members share ``length`` bytes,
     ``least`` or more, and no interval around them that many. ``prefix[i]`` is the common
@@ -265,12 +283,8 @@ def maximal_repeats(doc: np.ndarray, start: np.ndarray, size: np.ndarray, text:
 
 def _find_repeats(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[tuple[int, int], list[tuple]] = {}
-        for batch in batches:
-            for bucket, part, ids, starts, sizes, text in zip(*(column.to_pylist() for column in batch.columns)):
-                parts.setdefault((bucket, part), []).append((np.frombuffer(ids, "<i8"), np.frombuffer(starts, "<i8"), np.frombuffer(sizes, "<u4").astype(np.int64), np.frombuffer(text, np.uint8)))
-        for place in sorted(parts):
-            doc, start, end = repeats_to_remove(*map(np.concatenate, zip(*parts.pop(place))), length)
+        for own in _split_records(batches):
+            doc, start, end = repeats_to_remove(*map(np.concatenate, zip(*own)), length)
             order = np.lexsort((start, doc))
             doc, start, end = doc[order], start[order], end[order]
             rows = [(int(doc[a]), _ints(np.stack((start[a : a + n], end[a : a + n])), "<i8")) for a, n in zip(*_grouped(doc))]
