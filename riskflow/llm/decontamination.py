@@ -1,10 +1,12 @@
 """Benchmark decontamination: passages of benchmark items in documents, edits allowed.
 
-Items are cut into overlapping windows. A window with k edits still shares a known number
-of its character q-grams with the text, all on nearby diagonals (text position minus window
-position). So every text position whose q-gram occurs in some window is counted for
-that window in two overlapping bands of diagonals, only bands that reach the bound are
-kept, and a banded alignment decides. No passage within the edit budget is missed.
+Items are searched by overlapping windows that begin every few bytes. A window with k edits
+still shares a known number of its character q-grams with the text, all on nearby
+diagonals (text position minus item position). So every text position whose q-gram occurs
+in an item is counted in two overlapping bands of diagonals. In bands that reach the
+bound it is counted again for each window, and a banded alignment decides on the windows
+that reach it too. No window within the edit budget is missed, so neither is any passage
+that is longer than a window by the distance between two, wherever it begins.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 GRAM = 12  # bytes; long enough to be rare by chance
 FILTER_BITS = 20
 TEXT_AT_ONCE = 1 << 20
+ALIGNED_AT_ONCE = 1 << 15
 _HIT = pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("edits", pa.int64())])
 
 
@@ -42,44 +45,48 @@ def _slot(gram: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Windows:
-    """Windows of benchmark items: per window its item, bytes and edit budget, and the sorted
-    distinct q-grams with the (window, offset) pairs where each occurs."""
+    """The windows of benchmark items: per item its id, first byte in ``text``, last window's
+    start, and its windows' length and edit budget; and the sorted distinct q-grams with
+    the (item, place) pairs where each occurs."""
 
     item: np.ndarray
-    text: list[np.ndarray]
+    text: np.ndarray
+    begin: np.ndarray
+    last: np.ndarray
+    length: np.ndarray
     budget: np.ndarray
+    step: int
     gram: np.ndarray
     first: np.ndarray
-    window: np.ndarray
-    offset: np.ndarray
+    owner: np.ndarray
+    place: np.ndarray
     met: np.ndarray
 
     @classmethod
-    def build(cls, items: list[tuple[int, bytes]], size: int, edit_share: float) -> Windows:
-        item, text = [], []
-        for item_id, data in items:
-            last = max(0, len(data) - size)
-            for start in sorted({*range(0, last, size // 2), last}):
-                item.append(item_id)
-                text.append(np.frombuffer(data[start : start + size], np.uint8))
-        lengths = np.array([len(x) for x in text], np.int64)
-        found = [grams(x) for x in text]
+    def build(cls, items: list[tuple[int, bytes]], size: int, edit_share: float, step: int) -> Windows:
+        texts = [np.frombuffer(data, np.uint8) for _, data in items]
+        sizes = np.array([len(x) for x in texts], np.int64)
+        lengths = np.minimum(sizes, size)
+        found = [grams(x) for x in texts]
         gram = np.concatenate([*found, np.zeros(0, np.uint64)])
-        window = np.repeat(np.arange(len(text)), [len(x) for x in found])
-        offset = np.concatenate([*(np.arange(len(x)) for x in found), np.zeros(0, np.int64)]).astype(np.int64)
+        owner = np.repeat(np.arange(len(texts)), [len(x) for x in found])
+        place = np.concatenate([*(np.arange(len(x)) for x in found), np.zeros(0, np.int64)]).astype(np.int64)
         order = np.argsort(gram, kind="stable")
         distinct, first = np.unique(gram[order], return_index=True)
         met = np.zeros(1 << FILTER_BITS, bool)
         met[_slot(distinct)] = True
         # At most as many edits as leave one shared q-gram for certain.
         budget = np.minimum((edit_share * lengths).astype(np.int64), lengths // GRAM - 1)
-        return cls(np.array(item, np.int64), text, budget, distinct, np.append(first, len(gram)), window[order], offset[order], met)
+        return cls(
+            np.array([item_id for item_id, _ in items], np.int64), np.concatenate([*texts, np.zeros(0, np.uint8)]), np.cumsum(sizes) - sizes,
+            sizes - lengths, lengths, budget, step, distinct, np.append(first, len(gram)), owner[order], place[order], met)
 
-    def candidates(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Windows and the diagonals at which bands that reach the q-gram bound begin."""
+    def candidates(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Windows, as item and start, and the text positions at which bands that reach the
+        q-gram bound begin."""
         none = np.zeros(0, np.int64)
         if len(text) < GRAM or not len(self.gram):
-            return none, none
+            return none, none, none
         gram = grams(text)
         at = np.flatnonzero(self.met[_slot(gram)])
         k = np.minimum(np.searchsorted(self.gram, gram[at]), len(self.gram) - 1)
@@ -87,22 +94,29 @@ class Windows:
         at, k = at[same], k[same]
         times = self.first[k + 1] - self.first[k]
         if not len(at):
-            return none, none
+            return none, none, none
         entry = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(self.first[k], times)
-        window = self.window[entry]
-        diagonal = np.repeat(at, times) - self.offset[entry] + GRAM * 1024  # never negative
-        width = np.maximum(self.budget, 1)[window]
-        bands = len(text) + GRAM * 2048
-        key = window * bands + diagonal // width
-        key, count = np.unique(key, return_counts=True)
+        item, place = self.owner[entry], self.place[entry]
+        width, least = np.maximum(self.budget, 1), self.length + 1 - GRAM * (self.budget + 1)
+        longest = int((self.last + self.length).max())
+        bands = len(text) + longest + 2
+        band = item * bands + (np.repeat(at, times) - place + longest) // width[item] + 1  # never negative
         # A band holds its own diagonals and the next ones: any two neighbours overlap.
-        key, member = np.unique(np.concatenate((key, key - 1)), return_inverse=True)
-        count = np.bincount(member, np.concatenate((count, count)))
-        window, band = key // bands, key % bands
-        lengths = np.array([len(x) for x in self.text])[window]
-        enough = count >= lengths + 1 - GRAM * (self.budget[window] + 1)
-        window, band = window[enough], band[enough]
-        return window, band * np.maximum(self.budget, 1)[window] - GRAM * 1024
+        band, place = np.concatenate((band, band - 1)), np.concatenate((place, place))
+        own, member, count = np.unique(band, return_inverse=True, return_counts=True)
+        enough = count >= least[own // bands]
+        rank = np.cumsum(enough) - 1
+        hits = np.sort(rank[member[enough[member]]] * longest + place[enough[member]])
+        own = own[enough]
+        # The windows of each item with such a band, and the q-grams that each has there.
+        item = own // bands
+        windows = -(-self.last[item] // self.step) + 1
+        rank = np.repeat(np.arange(len(own)), windows)
+        start = np.minimum((np.arange(len(rank)) - np.repeat(np.cumsum(windows) - windows, windows)) * self.step, self.last[item[rank]])
+        item, low = item[rank], rank * longest + start
+        enough = np.searchsorted(hits, low + self.length[item] - GRAM, "right") - np.searchsorted(hits, low) >= least[item]
+        item, start, rank = item[enough], start[enough], rank[enough]
+        return item, start, (own[rank] % bands - 1) * width[item] - longest + start
 
 
 def align(patterns: np.ndarray, texts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,21 +134,24 @@ def align(patterns: np.ndarray, texts: np.ndarray, width: int) -> tuple[np.ndarr
 
 def find_passages(text: bytes, windows: Windows) -> list[tuple[int, int, int, int]]:
     """``(item_id, start, end, edits)`` of every window found in a normalized text."""
-    window, start = windows.candidates(np.frombuffer(text, np.uint8))
-    lengths = np.array([len(x) for x in windows.text], np.int64)[window]
+    item, offset, start = windows.candidates(np.frombuffer(text, np.uint8))
     hits = []
-    for length in np.unique(lengths):  # nearly all windows have one length
-        same = lengths == length
-        own, budget = window[same], int(windows.budget[window[same][0]])
+    for length in np.unique(windows.length[item]):  # nearly all windows have one length
+        chosen = np.flatnonzero(windows.length[item] == length)
+        budget = int(windows.budget[item[chosen[0]]])
         reach = max(budget, 1)
         width = 4 * reach + 1  # two bands, and the edits' drift to either side
-        begin = start[same] - reach
-        padded = np.frombuffer(bytes(2 * GRAM * 1024) + text + bytes(length + 2 * width), np.uint8)
-        texts = np.lib.stride_tricks.sliding_window_view(padded, length + width)[begin + 2 * GRAM * 1024]
-        edits, end = align(np.stack([windows.text[k] for k in own]), texts, width)
-        stop = np.minimum(len(text), begin + end + length)
-        near = edits <= budget
-        hits += zip(windows.item[own][near].tolist(), np.maximum(0, stop - length)[near].tolist(), stop[near].tolist(), edits[near].tolist())
+        room = int(length) + width  # a band may begin so far before the text
+        padded = np.frombuffer(bytes(room) + text + bytes(2 * room), np.uint8)
+        for at in range(0, len(chosen), ALIGNED_AT_ONCE):
+            same = chosen[at : at + ALIGNED_AT_ONCE]
+            begin = start[same] - reach
+            texts = np.lib.stride_tricks.sliding_window_view(padded, length + width)[begin + room]
+            patterns = np.lib.stride_tricks.sliding_window_view(windows.text, length)[windows.begin[item[same]] + offset[same]]
+            edits, end = align(patterns, texts, width)
+            stop = np.minimum(len(text), begin + end + length)
+            near = edits <= budget
+            hits += zip(windows.item[item[same]][near].tolist(), np.maximum(0, stop - length)[near].tolist(), stop[near].tolist(), edits[near].tolist())
     return hits
 
 
@@ -142,7 +159,7 @@ def search_texts(texts: list[bytes], windows: Windows) -> list[list[dict]]:
     """For each text one entry per item found: first and last word (counted from 0) of all its
     windows together, and the fewest edits. Short texts are searched together, long ones in
     overlapping parts, so memory doesn't grow with a text."""
-    longest = 2 * max((len(x) for x in windows.text), default=0)
+    longest = 2 * int(windows.length.max(initial=0))
     found: list[dict[int, list[int]]] = [{} for _ in texts]
     parts: list[tuple[int, int, bytes]] = []
 
@@ -197,11 +214,12 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str, least: int, most:
 
 
 def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, name: str = "passages", window: int = 96, edit_share: float = 0.05,
+    docs: DataFrame, benchmark: DataFrame, name: str = "passages", window: int = 96, step: int = 8, edit_share: float = 0.05,
     least_item: int = 32, block_bytes: int = 2_000_000, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
 ) -> DataFrame:
     """Add an array column ``name`` with ``item_id, first_word, last_word, edits`` of every benchmark
-    item of which a document holds at least one window.
+    item of which a document holds at least one window. Windows of ``window`` bytes begin every
+    ``step`` bytes, so a quoted part of ``window + step - 1`` bytes always holds one.
 
     Case and white space don't matter. ``edit_share`` of a window's bytes may differ. Items
     shorter than ``least_item`` bytes say too little to be told from chance and are not
@@ -213,6 +231,6 @@ def find_benchmark_passages(
     schema = "array<struct<item_id: long, first_word: long, last_word: long, edits: long>>"
     found = []
     for block in _blocks(benchmark, item_id_col, item_text_col, least_item, block_bytes):
-        search = _searcher(Windows.build(block, window, edit_share))
+        search = _searcher(Windows.build(block, window, edit_share, step))
         found.append(F.arrow_udf(search, schema).asNondeterministic()(data))
     return docs.withColumn(name, F.concat(*found) if found else F.array().cast(schema))

@@ -39,6 +39,15 @@ def test_passages_are_found_and_clean_texts_are_not(spark):
         assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
+def test_excerpts_are_found_wherever_they_begin(spark):
+    rng = random.Random(12)
+    item = made_up_text(rng, 45)[:233].strip()
+    excerpts = [item[at : at + 103] for at in range(len(item) - 102)]
+    docs = spark.createDataFrame([(i, f"{made_up_text(rng, 20)} {x} {made_up_text(rng, 20)}") for i, x in enumerate(excerpts)], "doc_id long, text string")
+    found = find_benchmark_passages(docs, spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert [r.doc_id for r in found.collect() if not r.passages] == []
+
+
 def test_long_texts_are_searched_in_overlapping_parts(spark):
     rng = random.Random(9)
     passage = made_up_text(rng, 30)
