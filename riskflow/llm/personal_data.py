@@ -1,8 +1,8 @@
 """Personal data: known forms by pattern, further identifiers by the words before them.
 
 Emails, network addresses, payment cards and phone numbers are found by their form. They
-then serve as seeds. Every word with a digit is a possible identifier, and the two words
-before it are its context. A context whose identifiers are nearly all of one known kind
+then serve as seeds. Every other word with a digit is a possible identifier, and the two
+words before a seed or such a word are its context. A context whose identifiers are nearly all of one known kind
 ("reachable at", say) is a pattern for that kind; identifiers after good patterns gain score
 themselves and in turn support other contexts. After a few rounds over this graph, what
 follows the high-confidence patterns is taken as that kind, whatever its form.
@@ -87,24 +87,37 @@ def find_known_forms(df: DataFrame) -> DataFrame:
 
 
 def find_identifiers(df: DataFrame) -> DataFrame:
-    """Add ``identifiers``: words with a digit, each with the ``context`` before it, its ``hash``,
-    and the ``rank`` of the known form that it belongs to, if any."""
+    """Add ``identifiers``: words with a digit and all known forms, each with the ``context``
+    before it, its ``hash``, and the ``rank`` of the known form that it belongs to, if any."""
     df = _match(df, _IDENTIFIER, "_raw")
     cut = F.transform("_raw", lambda x: F.struct(
         x.start.alias("start"), F.regexp_extract(x.value, "^" + _CONTEXT, 0).alias("before"),
         F.regexp_replace(x.value, "[._/-]+$", "").alias("value")))
     df = df.withColumn("_cut", cut)
 
+    def words(before: Column) -> Column:
+        return F.lower(F.trim(F.regexp_replace(F.regexp_replace(before, r"[^\sA-Za-z0-9]+$", ""), r"\s+", " ")))
+
     def describe(x: Column) -> Column:
         start, end = x.start + F.length(x.before), x.start + F.length(x.value)
         known = F.get(F.filter("base", lambda b: (b.start < end) & (b.end > start)), F.lit(0))
-        words = F.regexp_replace(F.regexp_replace(x.before, r"[^\sA-Za-z0-9]+$", ""), r"\s+", " ")
         own = F.xxhash64(F.substr(x.value, F.length(x.before) + 1))
         return F.struct(
-            F.lower(F.trim(words)).alias("context"), start.alias("start"), end.alias("end"),
+            words(x.before).alias("context"), start.alias("start"), end.alias("end"),
             F.coalesce(known["hash"], own).alias("hash"), known["rank"].alias("rank"))
 
-    return df.withColumn("identifiers", F.transform("_cut", describe)).drop("_raw", "_cut")
+    def describe_known(b: Column, i: Column) -> Column:
+        # What lies between the form before and this one; a digit stands for the former.
+        since = F.when(i > 0, F.get("base", i - 1).end).otherwise(0)
+        gap = F.concat(F.when(i > 0, "0").otherwise(""), F.substr("text", since + 1, F.greatest(b.start - since, F.lit(0))))
+        return F.struct(
+            words(F.regexp_extract(gap, rf"(?<!\S){_CONTEXT}\z", 0)).alias("context"), b.start.alias("start"), b.end.alias("end"),
+            b.hash.alias("hash"), b["rank"].alias("rank"))
+
+    df = df.withColumn("_words", F.transform("_cut", describe))
+    apart = lambda b: ~F.exists("_words", lambda x: (x.start < b.end) & (x.end > b.start))
+    known = F.filter(F.transform("base", describe_known), lambda b: (b.context != "") & apart(b))
+    return df.withColumn("identifiers", F.concat("_words", known)).drop("_raw", "_cut", "_words")
 
 
 def learn_patterns(found: DataFrame, rounds: int = 3, confidence: float = 0.9, least_seeds: int = 5) -> DataFrame:

@@ -49,6 +49,15 @@ def test_contexts_of_known_forms_find_unseen_identifiers(spark):
     assert learned == {i: (["KX-77812-Q"] if i == 6 else []) for i in range(9)}
 
 
+def test_emails_without_digits_are_seeds(spark):
+    names = ["jane.doe@example.com", "bob@mail2.com", "ann_lee@example.org", "(carl+x@example.com)", "dora@example.net", "eve@example.com"]
+    texts = [f"You can write to {name} any time" for name in names] + ["x@example.com, write to frank@example.com"]
+    texts += ["please write to gina77(at)example today", "it was built in 1999, they said"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(texts[r.doc_id][x.start : x.end], x["rank"]) for x in r.learned] for r in find_personal_data(docs, confidence=0.8).collect()}
+    assert found == {i: ([("gina77", 0)] if i == 7 else []) for i in range(9)}
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame(
         [(1, "mail a@b.cc, or 10.0.0.1.", "x"), (1, "mail a@b.cc, or 10.0.0.1.", "x"), (None, None, None), (2, "", "y"), (3, "nothing", "z")],
