@@ -2,9 +2,10 @@
 
 Trust starts at hosts that the rules mostly allow and flows along links: a site that good
 sites link to is probably good. Distrust starts at hosts that the rules mostly block and
-flows against links: a site that links to bad sites is probably bad. Both are
-personalised PageRanks over distinct host-to-host links, each step a join and a sum. A
-host is blocked if its distrust exceeds its trust by a threshold.
+flows against links: a site that links to bad sites is probably bad. Both spread over distinct
+host-to-host links, each step a join and a sum. Trust is a personalised PageRank. Distrust
+is the mean over a host's own links, so it doesn't depend on how many others link to the
+same bad site. A host is blocked if its distrust exceeds its trust by a threshold.
 """
 
 from __future__ import annotations
@@ -63,22 +64,28 @@ def host_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return found.select("source", F.translate("target", _CAPITALS, _SMALL).alias("target")).filter("source != '' AND source != target").distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20, tolerance: float = 1e-6) -> DataFrame:
+def spread(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20, tolerance: float = 1e-6, mean: bool = False
+) -> DataFrame:
     """Personalised PageRank ``(host, score)`` of ``seeds(host)`` along ``links(source, target)``.
 
     Each seed gives ``1 - damping`` in every step, and every host passes ``damping`` of its
     score on, in equal parts. Stops when the total change is below ``tolerance`` for
     each seed, or after ``steps``. Scores don't depend on the number of hosts.
+
+    With ``mean``, scores are not divided among targets: each target gets ``damping`` of its
+    sources' mean score, and the largest change of a host decides when to stop.
     """
-    degree = links.groupBy("source").agg(F.count(F.lit(1)).alias("degree"))
-    parts = cut_lineage(links.join(degree, "source").select("source", "target", (F.lit(damping) / F.col("degree")).alias("part")))
+    end = "target" if mean else "source"
+    degree = links.groupBy(end).agg(F.count(F.lit(1)).alias("degree"))
+    parts = cut_lineage(links.join(degree, end).select("source", "target", (F.lit(damping) / F.col("degree")).alias("part")))
     base = seeds.select("host", F.lit(1 - damping).alias("score"))
-    scores, most = cut_lineage(base), tolerance * max(1, seeds.count())
+    scores, most = cut_lineage(base), tolerance * (1 if mean else max(1, seeds.count()))
     for _ in range(steps):
         passed = parts.join(scores, parts.source == scores.host).select(F.col("target").alias("host"), (F.col("score") * F.col("part")).alias("score"))
         after = cut_lineage(base.union(passed).groupBy("host").agg(F.sum("score").alias("score")))
         changes = scores.select("host", (-F.col("score")).alias("score")).union(after).groupBy("host").agg(F.sum("score").alias("change"))
-        change = changes.agg(F.sum(F.abs("change"))).first()[0] or 0.0
+        change = changes.agg((F.max if mean else F.sum)(F.abs("change"))).first()[0] or 0.0
         scores = after
         if change <= most:
             break
@@ -92,7 +99,8 @@ def judge_urls(
     """``(page_id, host, path, rule, verdict, trust, distrust)`` for every page.
 
     ``rule`` is the longest rule that fits, and ``verdict`` is its own. Pages without one are
-    blocked if their host's distrust exceeds its trust by ``threshold``, else allowed. Null
+    blocked if their host's distrust exceeds its trust by ``threshold``, else allowed; for a host
+    without trust, 0.01 means that about one in 13 of its links leads to a blocked host. Null
     urls, and those without ``://``, have an empty host and path and are allowed. Repeated
     rows stay repeated; an empty table gives an empty result.
     """
@@ -105,7 +113,7 @@ def judge_urls(
     links = cut_lineage(host_links(pages, url_col, html_col))
     trust = spread(links, hosts.filter("allowed > 0.5").select("host"), **spreading)
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    distrust = spread(back, hosts.filter("blocked > 0.5").select("host"), **spreading)
+    distrust = spread(back, hosts.filter("blocked > 0.5").select("host"), mean=True, **spreading)
     scores = (
         hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
         .join(distrust.withColumnRenamed("score", "distrust"), "host", "left").fillna(0.0)

@@ -37,6 +37,14 @@ def test_links_carry_trust_forwards_and_distrust_backwards(spark):
     assert by_host["friend.com"].trust > 0 and by_host["farm.com"].distrust > 0 and by_host["victim.com"].distrust == 0
 
 
+def test_links_to_a_popular_blocked_host_count_in_full(spark):
+    link = lambda *hosts: "".join(f'<a href="https://{h}/p">x</a>' for h in hosts)
+    pages = [(0, "http://bad.org/", ""), (1, "http://portal.com/", link("bad.org", *(f"site{i}.com" for i in range(50))))]
+    pages += [(i, f"http://farm{i}.com/", link("bad.org", "other.com")) for i in range(2, 402)]
+    rows = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES).collect()
+    assert [r.host for r in rows if r.verdict == "allow"] == ["portal.com"]
+
+
 def test_spread_equals_a_plain_iteration(spark):
     edges = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
     got = {r.host: r.score for r in spread(spark.createDataFrame(edges, "source string, target string"), spark.createDataFrame([("a",)], "host string"), steps=60).collect()}
