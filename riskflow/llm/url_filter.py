@@ -111,9 +111,13 @@ def judge_urls(
     share = lambda verdict: F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0))
     hosts = cut_lineage(ruled.filter("host != ''").groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked")))
     links = cut_lineage(host_links(pages, url_col, html_col))
-    trust = spread(links, hosts.filter("allowed > 0.5").select("host"), **spreading)
+    # Hosts that are only linked to have no pages to judge by, but rules for whole hosts cover them.
+    whole = first_fit([r for r in rules if r.path == "/"], F.col("host"), F.lit("/"), lambda r: r.verdict)
+    linked = links.select(F.col("target").alias("host")).distinct().join(hosts, "host", "left_anti").withColumn("ruled", whole)
+    known = cut_lineage(hosts.union(linked.select("host", (F.col("ruled") == "allow").cast("double"), (F.col("ruled") == "block").cast("double"))))
+    trust = spread(links, known.filter("allowed > 0.5").select("host"), **spreading)
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"))
-    distrust = spread(back, hosts.filter("blocked > 0.5").select("host"), mean=True, **spreading)
+    distrust = spread(back, known.filter("blocked > 0.5").select("host"), mean=True, **spreading)
     scores = (
         hosts.select("host").join(trust.withColumnRenamed("score", "trust"), "host", "left")
         .join(distrust.withColumnRenamed("score", "distrust"), "host", "left").fillna(0.0)

@@ -45,6 +45,12 @@ def test_links_to_a_popular_blocked_host_count_in_full(spark):
     assert [r.host for r in rows if r.verdict == "allow"] == ["portal.com"]
 
 
+def test_links_to_blocked_hosts_without_pages_count(spark):
+    pages = [(1, "http://farm.com/", '<a href="//casino.net/">x</a>'), (2, "http://shop.com/", '<a href="//news.com/">x</a>')]
+    rows = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES).collect()
+    assert {r.host: r.verdict for r in rows} == {"farm.com": "block", "shop.com": "allow"}
+
+
 def test_spread_equals_a_plain_iteration(spark):
     edges = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
     got = {r.host: r.score for r in spread(spark.createDataFrame(edges, "source string, target string"), spark.createDataFrame([("a",)], "host string"), steps=60).collect()}
