@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.llm import decontamination, packing, personal_data, quality, repeats, sharding, simhash, token_counts, url_filter
+from riskflow.llm import (
+    clustering, decontamination, packing, personal_data, quality, repeats, sharding, simhash, token_counts, url_filter, warc, whitening)
 from riskflow.llm.tables import read_table
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -98,3 +99,18 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     placed = sharding.assign_shards(docs, "doc_id", shards)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where does each embedding lie along the eight directions in which they vary most, in deviations?"""
+    return whitening.whiten_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """To which of 40 clusters does each embedding belong, and how far is it from the centre?"""
+    return clustering.cluster_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What do the pages' WARC records hold, looked up by url and read back from the archives?"""
+    return warc.archived_pages(spark, read_table(spark, data_dir, "pages"))
