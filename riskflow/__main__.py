@@ -1,16 +1,18 @@
 """Run one job from the command line.
 
     python -m riskflow                       # list the jobs
-    python -m riskflow JOB DATA_DIR [--target FOLDER] [--show N]
+    python -m riskflow JOB DATA_DIR [--target FOLDER] [--as-of TIME] [--show N]
 
 The job reads its input tables from DATA_DIR and its result is counted and, with
 --show, its first rows printed. Jobs that store tables write them under the session's
 spark.checkpoint.dir, or under --target, where the next run with that target continues.
+Jobs that depend on the time take it from --as-of, by default the current time.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
@@ -33,13 +35,14 @@ def jobs() -> dict:
     return found
 
 
-def main() -> None:
+def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m riskflow", description="Run one riskflow job.")
     parser.add_argument("job", nargs="?", help="job name; omit to list the jobs")
     parser.add_argument("data_dir", nargs="?", help="folder with the input tables")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--target", help="folder with tables that this run continues, for jobs that keep some")
-    args = parser.parse_args()
+    parser.add_argument("--as-of", help="run time in UTC, as in 2026-03-30 or 2026-03-30T02:00 (default: now)")
+    args = parser.parse_args(arguments)
     registry = jobs()
     if not args.job:
         for name, fn in sorted(registry.items()):
@@ -47,10 +50,16 @@ def main() -> None:
         return
     if args.job not in registry or not args.data_dir:
         parser.error(f"give a job from the list and a data folder, not {args.job!r}")
-    if args.target and "target" not in inspect.signature(registry[args.job]).parameters:
+    parameters = inspect.signature(registry[args.job]).parameters
+    if args.target and "target" not in parameters:
         parser.error(f"{args.job} keeps no tables between runs")
+    if args.as_of and "as_of" not in parameters:
+        parser.error(f"{args.job} does not depend on the time")
+    options = {"target": args.target} if args.target else {}
+    if "as_of" in parameters:
+        options["as_of"] = args.as_of or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     spark = SparkSession.builder.appName(f"riskflow-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.data_dir, **({"target": args.target} if args.target else {}))
+    result = registry[args.job](spark, args.data_dir, **options)
     print(f"{args.job}: {result.count()} rows")
     if args.show:
         result.show(args.show, truncate=False)

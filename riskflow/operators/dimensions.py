@@ -8,6 +8,7 @@ snapshot never deletes: a key missing from it simply stays current.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -67,7 +68,9 @@ def scd2_apply(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], as_
     closed at as_of and a new row opens at the key's highest version + 1. A new key
     opens at version 1; a key with only closed rows reopens at highest + 1; a key
     missing from the snapshot stays as it is. Intervals of one key meet at as_of, so
-    each key has exactly one current row. Reapplying the same snapshot changes nothing.
+    each key has exactly one current row. Reapplying the same snapshot changes nothing, and a
+    corrected one with the same as_of replaces the rows that the first had opened, so no
+    version ends when it begins. Loads must come in time order; see ``latest_load``.
 
     Three shuffles on the key (history state, snapshot match, closing), each over
     small per-key rows; nothing is gathered per key beyond its few versions.
@@ -78,6 +81,7 @@ def scd2_apply(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], as_
     state = history.groupBy(*keys).agg(
         F.max("version").alias("_rf_max_version"),
         F.max(F.when(F.col("is_current"), F.col(hash_col))).alias("_rf_current_hash"),
+        F.coalesce(F.max(F.when(F.col("is_current"), F.col("effective_start"))) == start, F.lit(False)).alias("_rf_corrects"),
     )
     incoming = snap.join(state, keys, "left")
     opened = incoming.where(
@@ -88,12 +92,12 @@ def scd2_apply(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], as_
             "effective_start": start,
             "effective_end": F.lit(None).cast("timestamp"),
             "is_current": F.lit(True),
-            "version": (F.coalesce(F.col("_rf_max_version"), F.lit(0)) + F.lit(1)).cast("int"),
+            "version": (F.coalesce(F.col("_rf_max_version"), F.lit(0)) + F.when(F.col("_rf_corrects"), 0).otherwise(1)).cast("int"),
         }
     ).select(*history.columns)
     closing = opened.where(F.col("_rf_current_hash").isNotNull()).select(*keys, F.lit(True).alias("_rf_close"))
     closes = F.coalesce(F.col("_rf_close"), F.lit(False)) & F.col("is_current")
-    kept = history.join(closing, keys, "left").withColumns(
+    kept = history.join(closing, keys, "left").where(~(closes & (F.col("effective_start") == start))).withColumns(
         {
             "effective_end": F.when(closes, start).otherwise(F.col("effective_end")),
             "is_current": F.when(closes, F.lit(False)).otherwise(F.col("is_current")),
@@ -102,6 +106,12 @@ def scd2_apply(history: DataFrame, snapshot: DataFrame, keys: Sequence[str], as_
     return kept.unionByName(new_rows)
 
 
+def latest_load(history: DataFrame) -> dt.datetime | None:
+    """The last load that changed a history (UTC); None for an empty one."""
+    last = history.agg(F.unix_micros(F.greatest(F.max("effective_start"), F.max("effective_end")))).first()[0]
+    return None if last is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=last)
+
+
 def scd2_current(history: DataFrame) -> DataFrame:
     """The current version of every key."""
     return history.where(F.col("is_current"))

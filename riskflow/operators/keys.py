@@ -61,7 +61,7 @@ def number_rows(
     return numbered.select(*[F.col(c) for c in df.columns], key)
 
 
-CONTENT, COPY = "content_hash", "copy_no"
+CONTENT, COPY, PRESENT = "content_hash", "copy_no", "in_last_load"
 
 
 def carry_keys(rows: DataFrame, known: DataFrame | None, name: str, group: str) -> tuple[DataFrame, DataFrame]:
@@ -69,19 +69,20 @@ def carry_keys(rows: DataFrame, known: DataFrame | None, name: str, group: str)
 
     ``known`` is the key table that the last call returned, None at first. An unchanged row
     keeps its key, and repeated rows keep one each. If exactly one of a ``group``'s rows
-    changed since, it keeps its key too. All other rows get new keys above the highest
-    ever given. Returns the rows with their keys, and the key table to store for next time,
-    which also remembers rows that are missing now.
+    changed since the last load, it keeps its key too. All other rows get new keys above the
+    highest ever given. Returns the rows with their keys, and the key table to store for next
+    time. That also remembers rows that are missing now: they get their keys back if they return
+    unchanged, and no other row ever gets them.
     """
     content = F.sha2(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}), 256)
     marked = rows.withColumn(CONTENT, content).withColumn(COPY, F.row_number().over(Window.partitionBy(CONTENT).orderBy(CONTENT)))
     keys = [name, group, CONTENT, COPY]
     if known is None:
         keyed = materialize(number_rows(marked, name), "keyed-rows")
-        return keyed.drop(CONTENT, COPY), keyed.select(*keys)
+        return keyed.drop(CONTENT, COPY), keyed.select(*keys, F.lit(True).alias(PRESENT))
     found = materialize(marked.join(known.select(CONTENT, COPY, name), [CONTENT, COPY], "left"), "known-rows")
     changed = found.where(F.col(name).isNull()).drop(name)
-    gone = known.join(found.select(CONTENT, COPY), [CONTENT, COPY], "left_anti")
+    gone = known.where(PRESENT).join(found.select(CONTENT, COPY), [CONTENT, COPY], "left_anti")
     one = changed.groupBy(group).agg(F.count(F.lit(1)).alias("_rf_n")).where("_rf_n = 1").select(group)
     moved = gone.groupBy(group).agg(F.count(F.lit(1)).alias("_rf_n"), F.min(name).alias(name)).where("_rf_n = 1").select(group, name)
     changed = changed.join(one.join(moved, group), group, "left")
@@ -90,4 +91,5 @@ def carry_keys(rows: DataFrame, known: DataFrame | None, name: str, group: str)
     kept = found.where(F.col(name).isNotNull()).unionByName(changed.where(F.col(name).isNotNull()))
     keyed = materialize(kept.unionByName(new), "keyed-rows")
     missing = known.join(keyed.select(name), name, "left_anti")
-    return keyed.select(*rows.columns, name), keyed.select(*keys).unionByName(missing.select(*keys))
+    now = lambda part, present: part.select(*keys, F.lit(present).alias(PRESENT))
+    return keyed.select(*rows.columns, name), now(keyed, True).unionByName(now(missing, False))

@@ -86,6 +86,16 @@ def drop_exact_duplicates(df: DataFrame, cols: Sequence[str] | None = None) -> D
     return df.dropDuplicates(list(cols) if cols else None)
 
 
+def outlier_flag(value: Column, mean: Column, deviation: Column, least: Column, most: Column, k: float = 4.0) -> Column:
+    """Whether a value lies more than ``k`` deviations from the mean: never if all values are equal,
+    null without a value or a mean."""
+    return (
+        F.when(value.isNull() | mean.isNull(), F.lit(None).cast("boolean"))
+        .when(least == most, F.lit(False))
+        .otherwise(F.abs(value - mean) > F.lit(k) * deviation)
+    )
+
+
 def flag_outliers(
     df: DataFrame,
     by: str = "PID",
@@ -116,13 +126,7 @@ def flag_outliers(
         )
     )
     joined = df.join(materialize(stats, "outlier-statistics"), by, "left")
-    v = F.col(value)
-    deviates = F.abs(v - F.col("_rf_mean")) > F.lit(k) * F.col("_rf_sd")
-    flag = (
-        F.when(v.isNull() | F.col("_rf_mean").isNull(), F.lit(None).cast("boolean"))
-        .when(F.col("_rf_min") == F.col("_rf_max"), F.lit(False))
-        .otherwise(deviates)
-    )
+    flag = outlier_flag(F.col(value), *[F.col(f"_rf_{c}") for c in ("mean", "sd", "min", "max")], k)
     return joined.withColumn(out, flag).select(*df.columns, out)
 
 

@@ -4,21 +4,27 @@ With plain file formats, every full replace writes a complete new snapshot once,
 of its own, and the table then means that snapshot. A write that fails part way changes
 nothing, and a table can be replaced by a transform of itself. Earlier snapshots stay until
 the storage's retention rules expire them.
+
+Partition columns are kept as folder names, which say nothing about their types. So a
+partitioned table's schema is stored with it, and reads and appends follow that. Spark
+stores an empty text in a partition column as null.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from riskflow.session import folder_names, path_exists
+from riskflow.session import folder_names, path_exists, read_text, write_text
 
 # Formats whose overwrite is a single atomic commit; plain file formats use snapshots.
 TRANSACTIONAL_FORMATS = frozenset({"delta", "iceberg"})
-_SNAPSHOT = "snapshot-"
+_SNAPSHOT, _LAYOUT = "snapshot-", "layout-"
 
 
 @dataclass(frozen=True)
@@ -62,7 +68,23 @@ class TableStore:
         if self.namespace:
             return self.spark.read.table(self.location(name))
         snapshots = [] if self.fmt in TRANSACTIONAL_FORMATS else self._snapshots(name)
-        return self.spark.read.format(self.fmt).load(snapshots[-1] if snapshots else self.location(name))
+        if not snapshots:
+            return self.spark.read.format(self.fmt).load(self.location(name))
+        schema, _ = self._layout(snapshots[-1])
+        reader = self.spark.read.format(self.fmt)
+        return reader.schema(schema).load(snapshots[-1]).select(*schema.names) if schema else reader.load(snapshots[-1])
+
+    @staticmethod
+    def _layout_file(snapshot: str) -> str:
+        folder, name = snapshot.rsplit("/", 1)
+        return f"{folder}/{_LAYOUT}{name}.json"
+
+    def _layout(self, snapshot: str) -> tuple[StructType | None, list[str]]:
+        """The schema and partition columns of a partitioned snapshot; others have none stored."""
+        if not path_exists(self.spark, self._layout_file(snapshot)):
+            return None, []
+        stored = json.loads(read_text(self.spark, self._layout_file(snapshot)))
+        return StructType.fromJson(stored["schema"]), stored["partition_by"]
 
     def _write(self, df: DataFrame, folder: str, mode: str, partition_by: Sequence[str] | None) -> None:
         writer = df.write.format(self.fmt).mode(mode)
@@ -84,7 +106,11 @@ class TableStore:
             self._replace_catalog_table(df, name, partition_by)
         else:
             number = 1 + max((int(x.split("-")[1]) for x in folder_names(self.spark, self.location(name)) if x.startswith(_SNAPSHOT)), default=0)
-            self._write(df, f"{self.location(name)}/{_SNAPSHOT}{number:08d}-{uuid.uuid4().hex[:8]}", "errorifexists", partition_by)
+            snapshot = f"{self.location(name)}/{_SNAPSHOT}{number:08d}-{uuid.uuid4().hex[:8]}"
+            if partition_by:
+                layout = {"schema": df.schema.jsonValue(), "partition_by": list(partition_by)}
+                write_text(self.spark, self._layout_file(snapshot), json.dumps(layout))
+            self._write(df, snapshot, "errorifexists", partition_by)
         return self.read(name)
 
     def _replace_catalog_table(self, df: DataFrame, name: str, partition_by: Sequence[str] | None) -> None:
@@ -98,20 +124,31 @@ class TableStore:
         else:
             # The catalog only forgets the old table here: its files are not the table's own.
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.createTable(table, path=folder, source=self.fmt)
             if partition_by:
+                quoted = lambda column: "`" + column.replace("`", "``") + "`"
+                types = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in df.schema)
+                by = ", ".join(map(quoted, partition_by))
+                self.spark.sql(f"CREATE TABLE {table} ({types}) USING {self.fmt} PARTITIONED BY ({by}) LOCATION '{folder}'")
                 self.spark.catalog.recoverPartitions(table)
+            else:
+                self.spark.catalog.createTable(table, path=folder, source=self.fmt)
         self.spark.catalog.refreshTable(table)
 
-    def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Add rows to a table (creating it if needed) and return the stored table."""
+    def append(self, df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+        """Add rows to a table and return the stored table. ``partition_by`` counts if the table
+        is new; otherwise rows go where the table's own partitioning puts them."""
         if not self.exists(name):
-            return self.overwrite(df, name)
+            return self.overwrite(df, name, partition_by)
         if self.namespace:
-            df.write.format(self.fmt).mode("append").saveAsTable(self.location(name))
+            # By position, as the catalog lists partition columns last.
+            df.select(*self.read(name).columns).write.insertInto(self.location(name))
+            return self.read(name)
+        snapshots = [] if self.fmt in TRANSACTIONAL_FORMATS else self._snapshots(name)
+        if snapshots:
+            schema, own = self._layout(snapshots[-1])
+            self._write(df.select(*schema.names) if schema else df, snapshots[-1], "append", own)
         else:
-            snapshots = [] if self.fmt in TRANSACTIONAL_FORMATS else self._snapshots(name)
-            self._write(df, snapshots[-1] if snapshots else self.location(name), "append", None)
+            self._write(df, self.location(name), "append", partition_by)
         return self.read(name)
 
 

@@ -155,13 +155,15 @@ def test_read_table_by_name_or_path(spark, tmp_path):
 
 def test_nightly_extracts_build_up_the_histories(spark, odd_dir, tmp_path):
     rows = nightly.nightly_extract_runs(spark, odd_dir, target=str(tmp_path)).collect()
+    # A second call repeats the last night only, and gives the same figures.
+    assert sorted(map(repr, nightly.nightly_extract_runs(spark, odd_dir, target=str(tmp_path)).collect())) == sorted(map(repr, rows))
     store = nightly.environment_store(spark, "dev", root=str(tmp_path))
-    assert store.read("run_log").count() == 4 * len({r.extract_date for r in rows})
+    assert store.read("run_log").count() == 4 * (len({r.extract_date for r in rows}) + 1)
     for table, history in (("dim_vehicle", dimensions.vehicle_history), ("dim_policyholder", dimensions.policyholder_history)):
         assert _rows(store.read(table)) == _rows(history(spark, odd_dir))
         nights = sorted((r.extract_date, r.row_count, r.opened) for r in rows if r.table_name == table)
         assert all(after[1] - before[1] == after[2] for before, after in zip([(None, 0, 0), *nights], nights))
-    last = max(r.extract_date for r in rows)
-    extract = spark.read.parquet(f"{odd_dir}/policy_extracts.parquet").where(F.col("extract_date") == F.lit(last))
-    again = nightly.run_extract(spark, extract, store, dimensions.load_time(last)).collect()
-    assert {tuple(r) for r in again} == {tuple(r)[1:] for r in rows if r.extract_date == last}
+    first = min(r.extract_date for r in rows)
+    extract = spark.read.parquet(f"{odd_dir}/policy_extracts.parquet").where(F.col("extract_date") == F.lit(first))
+    with pytest.raises(ValueError, match="history"):
+        nightly.run_extract(spark, extract, store, dimensions.load_time(first))
