@@ -17,9 +17,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from riskflow.plans import dimensions, generation, nightly, policies, reporting, storage, stream, telemetry
+from riskflow.plans import dimensions, generation, nightly, policies, reporting, storage, stream, telemetry, waves
 
-MODULES = (policies, telemetry, generation, dimensions, storage, stream, nightly, reporting)
+MODULES = (policies, telemetry, generation, dimensions, storage, stream, nightly, reporting, waves)
 
 
 def jobs() -> dict:
