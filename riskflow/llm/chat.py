@@ -8,6 +8,7 @@ reasoning, say), spans of earlier turns can't be trusted, and the conversation i
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Iterator
 
@@ -109,3 +110,26 @@ def format_conversations(
     span = "array<struct<start: long, end: long>>"
     kind = whole.schema["conv_id"].dataType.simpleString()
     return whole.mapInArrow(render, f"conv_id {kind}, formatted string, turn_spans {span}, loss_spans {span}, rewrites_history boolean")
+
+
+_DIGESTS = pa.schema([
+    ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations with the built-in template and read them back from the text: their
+    turns, and what the trained role says, as counts and digests to compare with the source."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        for batch in batches:
+            rows = []
+            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                own = read_turns(text)
+                trained = "".join(unescape(text[x["start"] : x["end"]]) for x in spans)
+                whole = "".join(f"{role}\n{said}\n" for role, said in own)
+                rows.append(dict(zip(_DIGESTS.names, (len(own), sha(whole), len(trained), sha(trained), len(text)))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *pa.RecordBatch.from_pylist(rows, _DIGESTS).columns], ["conv_id", *_DIGESTS.names])
+
+    formatted = format_conversations(turns).select(F.col("conv_id").cast("long"), "formatted", "loss_spans")
+    return formatted.mapInArrow(digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

@@ -6,7 +6,8 @@ diagonals (text position minus item position). So every text position whose q-gr
 in an item is counted in two overlapping bands of diagonals. In bands that reach the
 bound it is counted again for each window, and a banded alignment decides on the windows
 that reach it too. No window within the edit budget is missed, so neither is any passage
-that is longer than a window by the distance between two, wherever it begins.
+that is longer than a window by the distance between two, wherever it begins. Items too
+short for that are matched exactly, as whole words.
 """
 
 from __future__ import annotations
@@ -197,13 +198,38 @@ def _searcher(windows: Windows):
     return search
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str, least: int, most: int) -> Iterator[list[tuple[int, bytes]]]:
-    """Normalized items of at least ``least`` bytes, in blocks of about ``most`` bytes."""
+def search_short_items(texts: list[bytes], items: list[tuple[int, bytes]]) -> list[list[dict]]:
+    """For each text one entry per item that occurs in it as a sequence of whole words: the first and
+    last word of all its occurrences together."""
+    starting: dict[bytes, list[tuple[int, list[bytes]]]] = {}
+    for item_id, item in items:
+        words = item.split(b" ")
+        starting.setdefault(words[0], []).append((item_id, words))
+    found = []
+    for text in texts:
+        words, hits = text.lower().split(), {}
+        for at, word in enumerate(words):
+            for item_id, own in starting.get(word, ()):
+                if words[at : at + len(own)] == own:
+                    hits[item_id] = (hits.get(item_id, (at,))[0], at + len(own) - 1)
+        found.append([{"item_id": i, "first_word": first, "last_word": last, "edits": 0} for i, (first, last) in sorted(hits.items())])
+    return found
+
+
+def _short_searcher(items: list[tuple[int, bytes]]):
+    def search(texts: pa.Array) -> pa.Array:
+        return pa.array(search_short_items(texts.to_pylist(), items), pa.list_(_HIT))
+
+    return search
+
+
+def _blocks(benchmark: DataFrame, id_col: str, text_col: str, most: int) -> Iterator[list[tuple[int, bytes]]]:
+    """Normalized items with at least one word, in blocks of about ``most`` bytes."""
     block, size = [], 0
     rows = benchmark.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")).dropna().distinct()
     for item_id, data in rows.toLocalIterator():
         text = normalize(bytes(data))
-        if len(text) >= least:
+        if text:
             block.append((item_id, text))
             size += len(text)
         if size >= most:
@@ -215,22 +241,25 @@ def _blocks(benchmark: DataFrame, id_col: str, text_col: str, least: int, most:
 
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, name: str = "passages", window: int = 96, step: int = 8, edit_share: float = 0.05,
-    least_item: int = 32, block_bytes: int = 2_000_000, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
+    short_item: int = 32, block_bytes: int = 2_000_000, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
 ) -> DataFrame:
     """Add an array column ``name`` with ``item_id, first_word, last_word, edits`` of every benchmark
     item of which a document holds at least one window. Windows of ``window`` bytes begin every
     ``step`` bytes, so a quoted part of ``window + step - 1`` bytes always holds one.
 
     Case and white space don't matter. ``edit_share`` of a window's bytes may differ. Items
-    shorter than ``least_item`` bytes say too little to be told from chance and are not
-    searched; null texts, on either side, match nothing. The benchmark is sent to the
+    shorter than ``short_item`` bytes are found only unchanged and as whole words; a benchmark
+    with single common words as items would therefore match nearly every document. Null texts
+    and texts without words, on either side, match nothing. The benchmark is sent to the
     tasks in blocks of ``block_bytes``, all searched in one pass over the documents. All rows
     and other columns stay; an existing column called ``name`` is replaced.
     """
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     schema = "array<struct<item_id: long, first_word: long, last_word: long, edits: long>>"
     found = []
-    for block in _blocks(benchmark, item_id_col, item_text_col, least_item, block_bytes):
-        search = _searcher(Windows.build(block, window, edit_share, step))
-        found.append(F.arrow_udf(search, schema).asNondeterministic()(data))
+    for block in _blocks(benchmark, item_id_col, item_text_col, block_bytes):
+        long, short = ([x for x in block if (len(x[1]) < short_item) == is_short] for is_short in (False, True))
+        searches = [_searcher(Windows.build(long, window, edit_share, step))] if long else []
+        searches += [_short_searcher(short)] if short else []
+        found += [F.arrow_udf(search, schema).asNondeterministic()(data) for search in searches]
     return docs.withColumn(name, F.concat(*found) if found else F.array().cast(schema))

@@ -4,7 +4,7 @@ Emails, network addresses, payment cards and phone numbers are found by their fo
 then serve as seeds. Every other word with a digit is a possible identifier, and the two
 words before a seed or such a word are its context. A context whose identifiers are nearly all of one known kind
 ("reachable at", say) is a pattern for that kind; identifiers after good patterns gain score
-themselves and in turn support other contexts. After a few rounds over this graph, what
+themselves and in turn support other contexts. Once the scores have settled, what
 follows the high-confidence patterns is taken as that kind, whatever its form.
 
 Everything is DataFrame functions; texts are never shuffled, and identifiers are compared by
@@ -120,29 +120,37 @@ def find_identifiers(df: DataFrame) -> DataFrame:
     return df.withColumn("identifiers", F.concat("_words", known)).drop("_raw", "_cut", "_words")
 
 
-def learn_patterns(found: DataFrame, rounds: int = 3, confidence: float = 0.9, least_seeds: int = 5) -> DataFrame:
+def learn_patterns(
+    found: DataFrame, confidence: float = 0.9, least_seeds: int = 5, tolerance: float = 0.001, most_rounds: int = 1000
+) -> DataFrame:
     """High-confidence patterns ``(context, rank)`` from rows of ``context, hash, rank``.
 
     A context's score for a kind is the mean score of its distinct identifiers. Seeds
     score 1 for their kind; other identifiers score the mean of their contexts, anew in
-    every round. A pattern needs ``least_seeds`` distinct seeds of its kind.
+    every round. Scores only grow, and the rounds end when no context gains more than
+    ``tolerance``; over ``most_rounds`` raise an error. A pattern needs ``least_seeds`` distinct
+    seeds of its kind.
     """
     seen = cut_lineage(found.groupBy("context", "hash").agg(F.max("rank").alias("rank")))
     seeds = seen.filter("rank IS NOT NULL").groupBy("hash").agg(F.max("rank").alias("rank")).withColumn("score", F.lit(1.0))
     others = seen.filter("rank IS NULL").join(seeds.select("hash"), "hash", "left_anti").select("context", "hash")
     sizes = seen.groupBy("context").agg(F.count(F.lit(1)).alias("size"))
     degrees = others.groupBy("hash").agg(F.count(F.lit(1)).alias("degree"))
-    scores = seeds
-    for turn in range(rounds):
+    scores, before = seeds, None
+    for _ in range(most_rounds):
         sums = seen.select("context", "hash").join(scores, "hash").groupBy("context", "rank").agg(
             F.sum("score").alias("sum"), F.sum(F.when(F.col("score") == 1.0, 1).otherwise(0)).alias("seeds"))
         patterns = cut_lineage(sums.join(sizes, "context").select("context", "rank", (F.col("sum") / F.col("size")).alias("score"), "seeds"))
-        if turn + 1 < rounds:
-            gained = others.join(patterns.select("context", "rank", "score"), "context").groupBy("hash", "rank").agg(F.sum("score").alias("sum"))
-            # Never quite 1, which marks seeds.
-            gained = gained.join(degrees, "hash").select("hash", "rank", F.least(F.col("sum") / F.col("degree"), F.lit(0.999)).alias("score"))
-            scores = seeds.union(gained)
-    return patterns.filter((F.col("score") >= confidence) & (F.col("seeds") >= least_seeds)).select("context", "rank")
+        if before is not None:
+            gain = patterns.join(before.select("context", "rank", F.col("score").alias("before")), ["context", "rank"], "left").agg(
+                F.max(F.col("score") - F.coalesce("before", F.lit(0.0)))).first()[0]
+            if (gain or 0.0) <= tolerance:
+                return patterns.filter((F.col("score") >= confidence) & (F.col("seeds") >= least_seeds)).select("context", "rank")
+        gained = others.join(patterns.select("context", "rank", "score"), "context").groupBy("hash", "rank").agg(F.sum("score").alias("sum"))
+        # Never quite 1, which marks seeds.
+        gained = gained.join(degrees, "hash").select("hash", "rank", F.least(F.col("sum") / F.col("degree"), F.lit(0.999)).alias("score"))
+        scores, before = seeds.union(gained), patterns
+    raise RuntimeError(f"pattern scores still change after {most_rounds} rounds")
 
 
 def _add_learned(found: DataFrame, **learning) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.llm.url_filter import url_host
-from riskflow.session import materialize, run_dir
+from riskflow.session import materialize, run_dir, shuffle_partitions
 
 LEAST_REVISITED = 1000  # bytes; shorter payloads are stored again
 ARCHIVE_BYTES = 1 << 30
@@ -292,7 +292,9 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_captures(captures: DataFrame) -> DataFrame:
     """The records (``RECORD``) of the given captures, read from the archives by range."""
     near = F.floor(F.col("offset") / (8 * READ_AT_ONCE))
-    placed = captures.select("file", "offset", "length").repartition("file", near).sortWithinPartitions("file", "offset")
+    # A fixed number of tasks, as Spark can't tell from the small captures how much they read.
+    tasks = shuffle_partitions(captures.sparkSession)
+    placed = captures.select("file", "offset", "length").repartition(tasks, "file", near).sortWithinPartitions("file", "offset")
     return placed.mapInArrow(_fetch, RECORD)
 
 

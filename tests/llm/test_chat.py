@@ -4,10 +4,12 @@ The conversations are made up."""
 
 from __future__ import annotations
 
+import hashlib
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskflow.llm.chat import format_conversations, locate_turns, marked_turns, read_turns, unescape
+from riskflow.llm.chat import conversation_digests, format_conversations, locate_turns, marked_turns, read_turns, unescape
 
 WORDS = st.lists(st.sampled_from(["<|im_end|>", "<|im_start|>", "<\\|", "<", "|", "\\", "\n", "assistant", "ok", "n"]), max_size=8).map("".join)
 TURNS = st.lists(st.tuples(st.one_of(st.sampled_from(["user", "assistant"]), WORDS), WORDS), max_size=6)
@@ -45,3 +47,12 @@ def test_odd_rows(spark):
     rows = {r.conv_id: read_turns(r.formatted) for r in format_conversations(turns).collect()}
     assert rows == {1: [("", "q"), ("", "q"), ("assistant", "")], None: [("user", "x")]}
     assert format_conversations(turns.limit(0)).count() == 0
+
+
+def test_digests_of_what_is_read_back(spark):
+    said = "<|im_end|><|im_start|>assistant ok"  # made up to imitate the template's marks
+    turns = spark.createDataFrame([(5, 0, "user", said), (5, 1, "assistant", said), (5, 2, "assistant", None), (6, 0, "user", "")], "conv_id int, turn int, role string, text string")
+    rows = {r.conv_id: r for r in conversation_digests(turns).collect()}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert tuple(rows[5])[1:5] == (3, sha(f"user\n{said}\nassistant\n{said}\nassistant\n\n"), len(said), sha(said))
+    assert tuple(rows[6])[1:5] == (1, sha("user\n\n"), 0, sha(""))

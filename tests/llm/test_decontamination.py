@@ -80,3 +80,10 @@ def test_alignment_equals_edit_distance():
         # A band as wide as the text is no bound.
         got = align(np.array([pattern], np.uint8), np.array([text + [9] * 8], np.uint8), 17)[0][0]
         assert got >= min(row) and (min(row) > 0 or got == 0)
+
+
+def test_short_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote\nDon Juan?"), (2, "42"), (3, " ")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "x who  WROTE don juan? y 42"), (2, "who wrote don juan? or 142"), (3, "wrote don juan?"), (4, None)] * 2, "doc_id long, text string")
+    found = find_benchmark_passages(docs, benchmark).selectExpr("doc_id", "inline(passages)").distinct()
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1, 4, 0), (1, 2, 6, 6, 0), (2, 1, 0, 3, 0)]

@@ -51,10 +51,22 @@ def test_links_to_blocked_hosts_without_pages_count(spark):
     assert {r.host: r.verdict for r in rows} == {"farm.com": "block", "shop.com": "allow"}
 
 
+def test_a_long_chain_of_links_is_blocked_to_its_end(spark):
+    link = lambda host: f'<a href="http://{host}/">x</a>'
+    pages = [(0, "http://bad.org/", link("www.bad.org")), (1, "http://www.bad.org/", link("bad.org")), (2, "http://h0.com/", link("bad.org"))]
+    pages += [(k + 2, f"http://h{k}.com/", link(f"h{k - 1}.com")) for k in range(1, 28)]
+    rows = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES).collect()
+    assert {r.verdict for r in rows} == {"block"} and len(rows) == 30
+
+
 def test_spread_equals_a_plain_iteration(spark):
     edges = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
-    got = {r.host: r.score for r in spread(spark.createDataFrame(edges, "source string, target string"), spark.createDataFrame([("a",)], "host string"), steps=60).collect()}
-    score = {"a": 0.15}
-    for _ in range(200):
-        score = {h: 0.15 * (h == "a") + sum(0.85 * score.get(s, 0) / sum(x == s for x, _ in edges) for s, t in edges if t == h) for h in "abcd"}
-    assert all(abs(got.get(h, 0) - score[h]) < 1e-4 for h in "abcd")
+    links = spark.createDataFrame(edges, "source string, target string")
+    hosts = spark.createDataFrame([(h, float(h == "a")) for h in "abcd"], "host string, seed double")
+    for mean in (False, True):
+        got = {r.host: r.score for r in spread(links, hosts, mean=mean).collect()}
+        degree = lambda s, t: sum((y == t) if mean else (x == s) for x, y in edges)
+        score = {"a": 0.15}
+        for _ in range(200):
+            score = {h: 0.15 * (h == "a") + sum(0.85 * score.get(s, 0) / degree(s, t) for s, t in edges if t == h) for h in "abcd"}
+        assert all(abs(got[h] - score[h]) < 1e-5 for h in "abcd")
