@@ -15,7 +15,6 @@ from riskflow.operators.claims import claims_fact, find_orphans
 from riskflow.operators.dimensions import (
     add_change_hash,
     policyholder_dim as make_policyholder_dim,
-    scd2_apply,
     scd2_replay,
     scd2_current,
     scd2_initial,
@@ -23,6 +22,7 @@ from riskflow.operators.dimensions import (
 )
 from riskflow.operators.policies import keep_lowest_per_key, parse_currency
 from riskflow.plans import policies
+from riskflow.plans.history import apply_load, read_history
 from riskflow.plans.inputs import fresh_store, read_input
 from riskflow.sources.tables import TableStore
 
@@ -113,18 +113,13 @@ def apply_loads(
     """Apply dated loads to a stored type-2 history, in date order, one write per load.
 
     Each load is filtered by its date (pushed down to the scan), turned into a snapshot
-    and applied to the stored history; the new history is written in full before it
-    replaces the old one, which also cuts the lineage between loads.
+    and applied to the stored history.
     """
     for day in sorted(dates):
         as_of = load_time(day)
         snap = snapshot_of(extracts.where(F.col("extract_date") == F.lit(day)), as_of)
-        if store.exists(table):
-            history = scd2_apply(store.read(table), snap, keys, as_of)
-        else:
-            history = scd2_initial(snap, keys, as_of)
-        store.overwrite(history, table)
-    return store.read(table)
+        apply_load(store, table, snap, keys, as_of)
+    return read_history(store, table)
 
 
 def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:

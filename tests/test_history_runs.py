@@ -10,6 +10,7 @@ import pytest
 from riskflow.__main__ import main
 from riskflow.operators.dimensions import latest_load, scd2_apply, scd2_initial
 from riskflow.operators.keys import carry_keys
+from riskflow.plans.history import apply_load, closed_table, read_history
 from riskflow.sources.tables import TableStore
 
 
@@ -57,6 +58,34 @@ def test_a_corrected_load_replaces_what_the_first_one_opened(spark):
     assert latest_load(history.limit(0)) is None
 
 
+def test_loads_leave_closed_versions_where_they_are(spark, tmp_path, monkeypatch):
+    store, expected = TableStore(spark, root=str(tmp_path)), None
+    rows = lambda df: sorted(map(repr, df.select(*expected.columns).collect()))
+    load = lambda day: spark.createDataFrame([(k, f"{k}-{day // 3 if k % 10 else day}") for k in range(day % 2, 40)], "key int, row_hash string")
+    files = set()
+    for day in range(1, 7):
+        as_of = dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc)
+        if day == 4:  # the replacing write fails after closed versions have been moved
+            before, replace = rows(read_history(store, "h")), TableStore.overwrite
+            monkeypatch.setattr(TableStore, "overwrite", lambda self, df, name, *a: 1 / 0 if name == "h" else replace(self, df, name, *a))
+            with pytest.raises(ZeroDivisionError):
+                apply_load(store, "h", load(day), ["key"], as_of)
+            monkeypatch.undo()
+            assert rows(read_history(store, "h")) == before
+        for _ in range(2):
+            apply_load(store, "h", load(day), ["key"], as_of)
+        expected = scd2_apply(expected, load(day), ["key"], as_of) if expected else scd2_initial(load(day), ["key"], as_of)
+        expected = spark.createDataFrame(expected.collect(), expected.schema)
+        assert rows(read_history(store, "h")) == rows(expected)
+        if store.exists(closed_table("h")):
+            now = set(store.read(closed_table("h")).inputFiles())
+            assert files <= now
+            files = now
+    assert files and store.read("h").count() < expected.count()
+    with pytest.raises(ValueError, match="history"):
+        apply_load(store, "h", load(1), ["key"], "2026-03-01")
+
+
 def test_the_command_line_passes_the_run_time_on(sample_dir, spark, capsys):
     main(["current_claims", sample_dir, "--as-of", "2020-02-29T02:00", "--show", "3"])
     assert re.search("2019-1[12]|2020-0[12]", capsys.readouterr().out)

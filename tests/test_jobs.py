@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskflow.plans import dimensions, nightly
+from riskflow.plans.history import read_history
 from riskflow.session import folder_names, shared_dir
 from riskflow.sources.tables import TableStore
 
@@ -160,7 +161,7 @@ def test_nightly_extracts_build_up_the_histories(spark, odd_dir, tmp_path):
     store = nightly.environment_store(spark, "dev", root=str(tmp_path))
     assert store.read("run_log").count() == 4 * (len({r.extract_date for r in rows}) + 1)
     for table, history in (("dim_vehicle", dimensions.vehicle_history), ("dim_policyholder", dimensions.policyholder_history)):
-        assert _rows(store.read(table)) == _rows(history(spark, odd_dir))
+        assert _rows(read_history(store, table)) == _rows(history(spark, odd_dir))
         nights = sorted((r.extract_date, r.row_count, r.opened) for r in rows if r.table_name == table)
         assert all(after[1] - before[1] == after[2] for before, after in zip([(None, 0, 0), *nights], nights))
     first = min(r.extract_date for r in rows)
