@@ -121,15 +121,15 @@ def find_identifiers(df: DataFrame) -> DataFrame:
 
 
 def learn_patterns(
-    found: DataFrame, confidence: float = 0.9, least_seeds: int = 5, tolerance: float = 0.001, most_rounds: int = 1000
+    found: DataFrame, confidence: float = 0.9, least_seeds: int = 5, damping: float = 0.5, tolerance: float = 0.01
 ) -> DataFrame:
     """High-confidence patterns ``(context, rank)`` from rows of ``context, hash, rank``.
 
     A context's score for a kind is the mean score of its distinct identifiers. Seeds
-    score 1 for their kind; other identifiers score the mean of their contexts, anew in
-    every round. Scores only grow, and the rounds end when no context gains more than
-    ``tolerance``; over ``most_rounds`` raise an error. A pattern needs ``least_seeds`` distinct
-    seeds of its kind.
+    score 1 for their kind; other identifiers score ``damping`` times the mean of their contexts,
+    anew in every round. So scores only grow, by less each time, and the rounds end when no
+    context gains more than ``tolerance``. Without damping every context linked to a seed would
+    end near 1. A pattern needs ``least_seeds`` distinct seeds of its kind.
     """
     seen = cut_lineage(found.groupBy("context", "hash").agg(F.max("rank").alias("rank")))
     seeds = seen.filter("rank IS NOT NULL").groupBy("hash").agg(F.max("rank").alias("rank")).withColumn("score", F.lit(1.0))
@@ -137,7 +137,7 @@ def learn_patterns(
     sizes = seen.groupBy("context").agg(F.count(F.lit(1)).alias("size"))
     degrees = others.groupBy("hash").agg(F.count(F.lit(1)).alias("degree"))
     scores, before = seeds, None
-    for _ in range(most_rounds):
+    while True:
         sums = seen.select("context", "hash").join(scores, "hash").groupBy("context", "rank").agg(
             F.sum("score").alias("sum"), F.sum(F.when(F.col("score") == 1.0, 1).otherwise(0)).alias("seeds"))
         patterns = cut_lineage(sums.join(sizes, "context").select("context", "rank", (F.col("sum") / F.col("size")).alias("score"), "seeds"))
@@ -147,11 +147,8 @@ def learn_patterns(
             if (gain or 0.0) <= tolerance:
                 return patterns.filter((F.col("score") >= confidence) & (F.col("seeds") >= least_seeds)).select("context", "rank")
         gained = others.join(patterns.select("context", "rank", "score"), "context").groupBy("hash", "rank").agg(F.sum("score").alias("sum"))
-        # Never quite 1, which marks seeds.
-        gained = gained.join(degrees, "hash").select("hash", "rank", F.least(F.col("sum") / F.col("degree"), F.lit(0.999)).alias("score"))
+        gained = gained.join(degrees, "hash").select("hash", "rank", (damping * F.col("sum") / F.col("degree")).alias("score"))
         scores, before = seeds.union(gained), patterns
-    raise RuntimeError(f"pattern scores still change after {most_rounds} rounds")
-
 
 def _add_learned(found: DataFrame, **learning) -> DataFrame:
     """Add ``learned``, spans after high-confidence patterns that touch no known form, to
