@@ -150,6 +150,7 @@ def learn_patterns(
         gained = gained.join(degrees, "hash").select("hash", "rank", (damping * F.col("sum") / F.col("degree")).alias("score"))
         scores, before = seeds.union(gained), patterns
 
+
 def _add_learned(found: DataFrame, **learning) -> DataFrame:
     """Add ``learned``, spans after high-confidence patterns that touch no known form, to
     stored rows with a unique ``_row``, ``base`` and ``identifiers``."""
