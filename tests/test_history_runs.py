@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import threading
+import time
 
 import pytest
 
@@ -11,6 +13,7 @@ from riskflow.__main__ import main
 from riskflow.operators.dimensions import latest_load, scd2_apply, scd2_initial
 from riskflow.operators.keys import carry_keys
 from riskflow.plans.history import apply_load, closed_table, read_history
+from riskflow.plans.nightly import run_side_by_side
 from riskflow.sources.tables import TableStore
 
 
@@ -86,6 +89,30 @@ def test_loads_leave_closed_versions_where_they_are(spark, tmp_path, monkeypatch
         apply_load(store, "h", load(1), ["key"], "2026-03-01")
 
 
+def test_a_failing_branch_stops_the_other(spark, tmp_path):
+    store, begun = TableStore(spark, root=str(tmp_path)), threading.Event()
+
+    def slow(batches):
+        time.sleep(60)
+        yield from batches
+
+    def long_branch():
+        begun.set()
+        store.overwrite(spark.range(4).mapInArrow(slow, "id long"), "late")
+
+    def failing_branch():
+        begun.wait()
+        time.sleep(2)
+        raise OSError("disk lost")  # made up for the test
+
+    start = time.monotonic()
+    with pytest.raises(OSError, match="disk lost"):
+        run_side_by_side(spark, long_branch, failing_branch)
+    assert time.monotonic() - start < 40 and not store.exists("late")
+    run_side_by_side(spark, lambda: store.overwrite(spark.range(2), "a"), lambda: store.overwrite(spark.range(3), "b"))
+    assert (store.read("a").count(), store.read("b").count()) == (2, 3)
+
+
 def test_the_command_line_passes_the_run_time_on(sample_dir, spark, capsys):
     main(["current_claims", sample_dir, "--as-of", "2020-02-29T02:00", "--show", "3"])
     assert re.search("2019-1[12]|2020-0[12]", capsys.readouterr().out)
