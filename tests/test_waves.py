@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,12 +37,11 @@ def test_live_counts_after_restarts(spark, tmp_path):
         spark.createDataFrame(part, SCHEMA).coalesce(1).write.mode("append").parquet(source)
         readings = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
         update_alarm_counts(readings, store, "counts", str(tmp_path / "checkpoint"))
-    at = lambda hour: dt.datetime(1970, 1, 1) + dt.timedelta(hours=hour)
-    whole = hourly_alarm_counts(spark.createDataFrame(sum(parts, []), SCHEMA))
     got = current_alarm_counts(store, "counts")
-    assert rows(got) == rows(whole)
-    utc = {(r.device_id, r.h): tuple(r)[3:] for r in got.select("device_id", (F.unix_seconds("hour_start") / 3600).cast("int").alias("h"), "*").drop("hour_start").collect()}
-    assert {k: v[-3:] for k, v in utc.items()} == {("a", 0): (2, 2, 4), ("b", 1): (2, 0, 1), ("b", 2): (1, 0, 2), (None, 0): (1, 0, 0), ("c", -1): (1, 0, 0)}
+    assert rows(got) == rows(hourly_alarm_counts(spark.createDataFrame(sum(parts, []), SCHEMA)))
+    hour = (F.unix_seconds("hour_start") / 3600).cast("int")
+    counts = {(r[0], r[1]): tuple(r[2:]) for r in got.select("device_id", hour, "readings", "high_alarms", "max_alarm_class").collect()}
+    assert counts == {("a", 0): (2, 2, 4), ("b", 1): (2, 0, 1), ("b", 2): (1, 0, 2), (None, 0): (1, 0, 0), ("c", -1): (1, 0, 0)}
 
 
 def test_weekly_refreshes_end_like_a_single_one(spark, odd_dir):
