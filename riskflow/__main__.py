@@ -2,11 +2,14 @@
 
     python -m riskflow                       # list the jobs
     python -m riskflow JOB DATA_DIR [--target FOLDER] [--as-of TIME] [--show N]
+                                    [--env ENV] [--catalog PREFIX] [--url JDBC_URL]
 
 The job reads its input tables from DATA_DIR and its result is counted and, with
 --show, its first rows printed. Jobs that store tables write them under the session's
 spark.checkpoint.dir, or under --target, where the next run with that target continues.
-Jobs that depend on the time take it from --as-of, by default the current time.
+Jobs that depend on the time take it from --as-of, by default the current time. --env,
+--catalog and --url choose the environment, the catalog namespace and the database of
+jobs that use them.
 """
 
 from __future__ import annotations
@@ -17,9 +20,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from riskflow.plans import dimensions, generation, nightly, policies, reporting, storage, stream, telemetry, waves
+from riskflow.plans import dimensions, generation, insights, nightly, policies, reporting, storage, stream, telemetry, waves
 
-MODULES = (policies, telemetry, generation, dimensions, storage, stream, nightly, reporting, waves)
+MODULES = (policies, telemetry, generation, dimensions, storage, stream, nightly, reporting, waves, insights)
 
 
 def jobs() -> dict:
@@ -42,6 +45,9 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--target", help="folder with tables that this run continues, for jobs that keep some")
     parser.add_argument("--as-of", help="run time in UTC, as in 2026-03-30 or 2026-03-30T02:00 (default: now)")
+    parser.add_argument("--env", choices=nightly.ENVIRONMENTS, help="environment whose tables the job writes")
+    parser.add_argument("--catalog", help="prefix of the catalog namespace that the job writes to")
+    parser.add_argument("--url", help="JDBC address of the job's database")
     args = parser.parse_args(arguments)
     registry = jobs()
     if not args.job:
@@ -55,7 +61,11 @@ def main(arguments: list[str] | None = None) -> None:
         parser.error(f"{args.job} keeps no tables between runs")
     if args.as_of and "as_of" not in parameters:
         parser.error(f"{args.job} does not depend on the time")
+    chosen = {name: getattr(args, name) for name in ("env", "catalog", "url") if getattr(args, name)}
+    if unknown := chosen.keys() - parameters.keys():
+        parser.error(f"{args.job} takes no --{min(unknown)}")
     options = {"target": args.target} if args.target else {}
+    options |= chosen
     if "as_of" in parameters:
         options["as_of"] = args.as_of or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     spark = SparkSession.builder.appName(f"riskflow-{args.job}").getOrCreate()

@@ -6,15 +6,16 @@ from __future__ import annotations
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskflow.operators.claims import claim_events, current_claims, historical_claims, union_claims
 from riskflow.operators.keys import number_rows
 from riskflow.operators.readings import flag_outliers
 from riskflow.operators.signals import class_bands, classify_by_band
-from riskflow.plans import dimensions, generation, policies, telemetry
+from riskflow.plans import dimensions, generation, nightly, policies, telemetry
 from riskflow.plans.storage import embedded_database_url
 from riskflow.sources.files import write_csv
-from riskflow.sources.jdbc import load_csv_to_jdbc, read_jdbc, write_jdbc
+from riskflow.sources.jdbc import load_csv_to_jdbc, read_jdbc, replace_table, write_jdbc
 
 JOBS = [
     telemetry.device_risk_ranking,
@@ -86,3 +87,29 @@ def test_sliced_database_scan_reads_every_row_once(spark):
     back = read_jdbc(spark, url, "SLICED", column="ID", lower=10, upper=20, num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
+def test_failed_load_leaves_the_old_rows(spark):
+    url = embedded_database_url(f"test_{uuid.uuid4().hex[:8]}")
+    old = spark.range(50).withColumnRenamed("id", "ID")
+    assert replace_table(old, url, "KEPT") == 50
+    broken = old.withColumn("ID", F.when(F.col("ID") == 49, F.raise_error(F.lit("made to fail")).cast("long")).otherwise(F.col("ID")))
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(broken, url, "KEPT", batch_size=5)
+    assert read_jdbc(spark, url, "KEPT").count() == 50
+    assert replace_table(old.limit(3), url, "KEPT") == 3 and read_jdbc(spark, url, "KEPT").count() == 3
+    replace_table(old.select("ID", F.lit("text").alias("NOTE")), url, "KEPT")
+    assert {r.NOTE for r in read_jdbc(spark, url, "KEPT").collect()} == {"text"}
+    tables = read_jdbc(spark, url, "(SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T') AS tables")
+    assert [r[0] for r in tables.collect()] == ["KEPT"]
+
+
+def test_batch_from_a_database_equals_the_batch_from_files(spark, odd_dir):
+    catalog = f"insurance_{uuid.uuid4().hex[:8]}"
+    url = embedded_database_url(f"test_{uuid.uuid4().hex[:8]}")
+    first = dict(nightly.database_batch_run(spark, odd_dir, "qa", url=url, catalog=catalog).collect())
+    loaded = {name: first.pop(name) for name in ("car_insurance_claim", "telematics_data")}
+    assert loaded == {name: spark.read.parquet(f"{odd_dir}/{raw}.parquet").count() for name, raw in zip(loaded, ("policy_raw", "telemetry_raw"))}
+    assert first == dict(nightly.nightly_batch_run(spark, odd_dir).collect())
+    later = nightly.run_from_database(spark, url, nightly.environment_store(spark, "qa", catalog_prefix=catalog), "2026-03-31", slices=3)
+    assert dict(later.collect()) == first | {"run_log": first["run_log"] + 4}

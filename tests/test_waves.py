@@ -87,3 +87,15 @@ def test_an_interrupted_batch_is_taken_in_once(spark, tmp_path, monkeypatch):
     limits = store.read(LIMITS_TABLE).first()
     assert (limits.n, limits.mean, limits.least, limits.most) == (9, 4.0, 0.0, 8.0) and limits.squares == pytest.approx(60)
     assert store.read("stream_distinct_readings").select(*FIELDS).count() == 10
+
+
+def test_no_fed_reading_gets_lost(spark, tmp_path):
+    readings = spark.createDataFrame([("a", 5, "RPM", 1.0, 0), ("a", 6, "RPM", 3.0, 4), ("a", 6, "TEMP", 3.0, 1)], SCHEMA)
+    layout = stream.StreamLayout.under(spark, str(tmp_path))
+    fed = waves.feed_stream(spark, readings, str(tmp_path / "feed"), layout, "2026-03-30", n_vehicles=3, n_readings=20, prefix="LIVE").collect()
+    assert sorted(r.device_id for r in fed) == ["LIVE-0001", "LIVE-0002", "LIVE-0003"]
+    assert all(r.generated == r.landed == 40 and 0 < r.total_events <= 40 for r in fed)
+    log = [r.layer for r in layout.store.read("run_log").orderBy("start_ts").collect()]
+    assert log == ["streaming_producer", "streaming_bronze", "streaming_silver", "streaming_gold"]
+    again = stream.refresh(spark, str(tmp_path / "feed"), layout, fmt="parquet")
+    assert again[stream.BRONZE_TABLE].count() == 120
