@@ -13,6 +13,8 @@ hash only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,19 +58,56 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _running(values: str, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array column, what ``merge`` makes of 0 and all numbers before it.
+
+    An array that grows by one element is copied each time, so this works in blocks of about
+    the root of the array's length.
+    """
+    size = F.size(values)
+    width = F.greatest(F.ceil(F.sqrt(size)), F.lit(1)).cast("int")
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("before"))
+    scan = lambda part: F.aggregate(part, none, lambda acc, x: F.struct(
+        merge(acc.at, x).alias("at"), F.concat(acc.before, F.array(acc.at)).alias("before")))
+    starts = F.when(size > 0, F.sequence(F.lit(1), size, width)).otherwise(F.array().cast("array<int>"))
+    blocks = F.transform(starts, lambda i: scan(F.slice(values, i, width)))
+    earlier = scan(F.transform(blocks, lambda block: block.at)).before
+    return F.flatten(F.zip_with(blocks, earlier, lambda block, at: F.transform(block.before, lambda x: merge(at, x))))
+
+
+def _blocks(spans: str) -> Column:
+    """An array of spans, sorted by start, in blocks that tell where they begin and end."""
+    size = F.size(spans)
+    width = F.greatest(F.ceil(F.sqrt(size)), F.lit(1)).cast("int")
+    starts = F.when(size > 0, F.sequence(F.lit(1), size, width)).otherwise(F.array().cast("array<int>"))
+    ends = lambda i: F.transform(F.slice(spans, i, width), lambda x: x.end)
+    return F.transform(starts, lambda i: F.struct(
+        F.get(spans, i - 1).start.alias("start"), F.array_max(ends(i)).alias("end"), F.slice(spans, i, width).alias("spans")))
+
+
+def _touching(blocks: str, start: Column, end: Column) -> Column:
+    """The first span in ``blocks`` that overlaps another one; null if there is none."""
+    near = lambda x: (x.start < end) & (x.end > start)
+    found = F.flatten(F.transform(F.filter(blocks, near), lambda block: F.filter(block.spans, near)))
+    # A column used only once would be worked out anew for every span that is compared.
+    return F.when(F.size(blocks) > 0, F.get(found, F.lit(0)))
+
+
 def _match(df: DataFrame, pattern: str, name: str) -> DataFrame:
     """Add ``name``: every match of ``pattern`` in ``text`` with ``start``, ``end`` (characters, end
     exclusive) and ``value``. Starts are the summed lengths of what lies before."""
-    found, gaps, starts = f"_{name}_found", f"_{name}_gaps", f"_{name}_starts"
+    found, gaps, moves, before = f"_{name}_found", f"_{name}_gaps", f"_{name}_moves", f"_{name}_before"
     df = df.withColumn(found, F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-    df = df.withColumn(gaps, F.when(F.size(found) > 0, F.split("text", pattern, -1)).otherwise(F.array().cast("array<string>")))
-    steps = F.zip_with(gaps, found, lambda gap, value: F.struct(F.length(gap).alias("gap"), F.coalesce(F.length(value), F.lit(0)).alias("size")))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-    move = lambda acc, x: F.struct((acc.at + x.gap + x["size"]).alias("at"), F.concat(acc.starts, F.array(acc.at + x.gap)).alias("starts"))
-    df = df.withColumn(starts, F.aggregate(steps, none, move).starts)
-    span = lambda value, i: F.struct(
-        F.get(starts, i).alias("start"), (F.get(starts, i) + F.length(value)).alias("end"), value.alias("value"))
-    return df.withColumn(name, F.transform(found, span)).drop(found, gaps, starts)
+    rest = F.when(F.size(found) > 0, F.transform(F.split("text", pattern, -1), F.length)).otherwise(F.array().cast("array<int>"))
+    df = df.withColumn(gaps, rest)
+    df = df.withColumn(moves, F.zip_with(gaps, found, lambda gap, value: gap + F.coalesce(F.length(value), F.lit(0))))
+    df = df.withColumn(before, _running(moves, lambda a, b: a + b))
+
+    def span(value: Column, i: Column) -> Column:
+        start = F.get(before, i) + F.get(gaps, i)
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+
+    return df.withColumn(name, F.transform(found, span)).drop(found, gaps, moves, before)
 
 
 def _valid_spans(rank: int, kind: str) -> Column:
@@ -93,14 +132,14 @@ def find_identifiers(df: DataFrame) -> DataFrame:
     cut = F.transform("_raw", lambda x: F.struct(
         x.start.alias("start"), F.regexp_extract(x.value, "^" + _CONTEXT, 0).alias("before"),
         F.regexp_replace(x.value, "[._/-]+$", "").alias("value")))
-    df = df.withColumn("_cut", cut)
+    df = df.withColumn("_cut", cut).withColumn("_forms", _blocks("base"))
 
     def words(before: Column) -> Column:
         return F.lower(F.trim(F.regexp_replace(F.regexp_replace(before, r"[^\sA-Za-z0-9]+$", ""), r"\s+", " ")))
 
     def describe(x: Column) -> Column:
         start, end = x.start + F.length(x.before), x.start + F.length(x.value)
-        known = F.get(F.filter("base", lambda b: (b.start < end) & (b.end > start)), F.lit(0))
+        known = _touching("_forms", start, end)
         own = F.xxhash64(F.substr(x.value, F.length(x.before) + 1))
         return F.struct(
             words(x.before).alias("context"), start.alias("start"), end.alias("end"),
@@ -114,10 +153,10 @@ def find_identifiers(df: DataFrame) -> DataFrame:
             words(F.regexp_extract(gap, rf"(?<!\S){_CONTEXT}\z", 0)).alias("context"), b.start.alias("start"), b.end.alias("end"),
             b.hash.alias("hash"), b["rank"].alias("rank"))
 
-    df = df.withColumn("_words", F.transform("_cut", describe))
-    apart = lambda b: ~F.exists("_words", lambda x: (x.start < b.end) & (x.end > b.start))
+    df = df.withColumn("_words", F.transform("_cut", describe)).withColumn("_placed", _blocks("_words"))
+    apart = lambda b: _touching("_placed", b.start, b.end).isNull()
     known = F.filter(F.transform("base", describe_known), lambda b: (b.context != "") & apart(b))
-    return df.withColumn("identifiers", F.concat("_words", known)).drop("_raw", "_cut", "_words")
+    return df.withColumn("identifiers", F.concat("_words", known)).drop("_raw", "_cut", "_words", "_forms", "_placed")
 
 
 def learn_patterns(
@@ -181,13 +220,11 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text", **learning) ->
     stored = materialize(find_identifiers(find_known_forms(own)).drop("text"), "personal-data")
     text = F.col(f"_own_{docs.columns.index(text_col)}")
     marks = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    piece = lambda acc, x: F.when(
-        x.start >= acc.at, F.concat(F.substr(text, acc.at + 1, x.start - acc.at), F.get(marks, x["rank"]))).otherwise("")
-    move = lambda acc, x: F.struct(F.greatest(acc.at, x.end).alias("at"), F.concat(acc.parts, F.array(piece(acc, x))).alias("parts"))
-    cut = _add_learned(stored, **learning).withColumn("_cut", F.aggregate(F.sort_array(F.concat("base", "learned")), none, move))
-    redacted = F.concat(F.array_join("_cut.parts", ""), F.substr(text, F.col("_cut.at") + 1))
-    result = F.when(text.isNull() | (F.size("_cut.parts") == 0), text).otherwise(redacted)
+    cut = _add_learned(stored, **learning).withColumn("_spans", F.sort_array(F.concat("base", "learned")))
+    cut = cut.withColumn("_ends", F.transform("_spans", lambda x: x.end)).withColumn("_at", _running("_ends", F.greatest))
+    piece = lambda x, at: F.when(x.start >= at, F.concat(F.substr(text, at + 1, x.start - at), F.get(marks, x["rank"]))).otherwise("")
+    redacted = F.concat(F.array_join(F.zip_with("_spans", "_at", piece), ""), F.substr(text, F.array_max("_ends") + 1))
+    result = F.when(text.isNull() | (F.size("_spans") == 0), text).otherwise(redacted)
     return cut.select(*[(result if c == text_col else F.col(f"_own_{i}")).alias(c) for i, c in enumerate(docs.columns)])
 
 
