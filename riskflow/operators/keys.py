@@ -1,4 +1,4 @@
-"""Dense row numbering without a single-partition window."""
+"""Row numbers and keys without a single-partition window."""
 
 from __future__ import annotations
 
@@ -12,12 +12,20 @@ from riskflow.session import materialize, shuffle_partitions
 _BUCKET = "_rf_bucket"
 _POS = "_rf_pos"
 _OFFSET = "_rf_offset"
+_DIGEST = "_rf_digest"
 
 
 def _sort_column(c: str | Column) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
 
+def _bucket_offsets(placed: DataFrame) -> DataFrame:
+    """How many rows lie in all earlier buckets: one row per bucket."""
+    sizes = placed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rf_rows"))
+    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select(_BUCKET, F.coalesce(F.sum("_rf_rows").over(earlier), F.lit(0)).alias(_OFFSET))
+
+
 def number_rows(
     df: DataFrame,
     name: str,
@@ -53,14 +61,29 @@ def number_rows(
         .select("*", bucket.alias(_BUCKET), position.alias(_POS))
     )
     placed = materialize(placed, "numbered-rows")
-    sizes = placed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rf_rows"))
-    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_BUCKET, F.coalesce(F.sum("_rf_rows").over(earlier), F.lit(0)).alias(_OFFSET))
-    numbered = placed.join(F.broadcast(offsets), _BUCKET)
+    numbered = placed.join(F.broadcast(_bucket_offsets(placed)), _BUCKET)
     key = (F.col(_OFFSET) + F.col(_POS) + F.lit(start)).cast("long").alias(name)
     return numbered.select(*[F.col(c) for c in df.columns], key)
 
 
+def number_by_content(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: 0, 1, ... over the rows in the order of a digest of all their columns.
+
+    For keys where no order is asked for. Digests are spread evenly, so their first digits deal
+    the rows into 4096 buckets of known order: nothing is sampled, sorted as a whole or stored,
+    only the buckets' rows are counted first. That reads ``df`` twice, so it must give the same
+    rows each time. Numbers don't depend on how the input is split, and equal rows, which are
+    interchangeable, get one each.
+    """
+    text = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    # With each value's length before it, two different rows never give the same text.
+    content = F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text])
+    placed = df.withColumn(_DIGEST, F.md5(content)).withColumn(_BUCKET, F.substring(_DIGEST, 1, 3))
+    position = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(_DIGEST)) - 1
+    numbered = placed.withColumn(_POS, position).join(F.broadcast(_bucket_offsets(placed)), _BUCKET)
+    return numbered.select(*[F.col(f"`{c}`") for c in df.columns], (F.col(_OFFSET) + F.col(_POS)).alias(name))
+
+
 CONTENT, COPY, PRESENT = "content_hash", "copy_no", "in_last_load"
 
 

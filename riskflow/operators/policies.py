@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.text import parse_money, parse_two_digit_year_date
-from riskflow.operators.keys import number_rows
+from riskflow.operators.keys import number_by_content, number_rows
 from riskflow.operators.stats import approx_medians, lower_medians, medians_row
 
 
@@ -22,14 +22,15 @@ def parse_currency(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def add_surrogate_key(
     df: DataFrame, name: str, order_by: Sequence[str | Column] | None = None
 ) -> DataFrame:
-    """Give every row a distinct non-negative long key, numbered from 0 in the given order.
+    """Give every row a distinct non-negative long key, numbered from 0 in the given order, or
+    by a digest of the row's content if there is none.
 
     Repeated rows, and repeated person ids, keep their own rows and get their own keys.
     A key the input already has is kept.
     """
     if name in df.columns:
         return df
-    return number_rows(df, name, order_by=order_by, start=0)
+    return number_rows(df, name, order_by=order_by, start=0) if order_by else number_by_content(df, name)
 
 
 def strip_prefix(df: DataFrame, cols: Sequence[str], prefix: str = "z_") -> DataFrame:

@@ -34,11 +34,12 @@ SILVER_TABLE = "silver_car_insurance_claim"
 def type_policies(raw: DataFrame, key: str = "POLICY_ID", order_by=None) -> DataFrame:
     """Bronze: money text to double, plus a distinct long policy key per row.
 
-    Repeated rows and repeated persons stay; the key numbers rows from 0 in ``order_by``
-    (by default the row's own columns), so it does not depend on how the input is split.
+    Repeated rows and repeated persons stay. The key numbers rows from 0 in ``order_by``, or by
+    the raw row's content; either way it does not depend on how the input is split.
     """
-    typed = parse_currency(raw, domain.MONEY_COLUMNS)
-    return add_surrogate_key(typed, key, order_by=order_by)
+    if order_by:
+        return add_surrogate_key(parse_currency(raw, domain.MONEY_COLUMNS), key, order_by=order_by)
+    return parse_currency(add_surrogate_key(raw, key), domain.MONEY_COLUMNS)
 
 
 def clean_policies(
@@ -69,7 +70,7 @@ def clean_policies(
 def silver_from_raw(raw: DataFrame, as_of=domain.DEFAULT_AS_OF, medians: dict | None = None) -> DataFrame:
     """Raw policies straight to silver; the medians come from the typed rows without the key."""
     typed = parse_currency(raw, domain.MONEY_COLUMNS)
-    return clean_policies(add_surrogate_key(typed, "POLICY_ID"), as_of, medians, stats_source=typed)
+    return clean_policies(type_policies(raw), as_of, medians, stats_source=typed)
 
 
 # ---- jobs ---------------------------------------------------------------------------
@@ -174,17 +175,17 @@ def policy_quality_counts(spark: SparkSession, data_dir: str, as_of=domain.DEFAU
 # ---- reference SQL (DuckDB) ------------------------------------------------------------
 
 _MONEY_REPLACE = ", ".join(f"{sql.money(c)} AS {c}" for c in domain.MONEY_COLUMNS)
-_ALL_COLUMNS_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in domain.POLICY_COLUMNS)
 
-# Bronze policies: money as numbers, POLICY_ID numbered from 0 in the order of all columns.
-BRONZE_POLICIES_SQL = f"""
-WITH typed AS (SELECT * REPLACE ({_MONEY_REPLACE}) FROM policy_raw)
-SELECT *, CAST(row_number() OVER (ORDER BY {_ALL_COLUMNS_ORDER}) - 1 AS BIGINT) AS POLICY_ID FROM typed"""
+# Policy keys number the raw rows by a digest of their values, each with its length.
+_CONTENT = " || ".join(f"COALESCE(length(CAST({c} AS VARCHAR)) || ':' || CAST({c} AS VARCHAR), '-')" for c in domain.POLICY_COLUMNS)
+_KEYED = f"SELECT *, CAST(row_number() OVER (ORDER BY md5({_CONTENT})) - 1 AS BIGINT) AS POLICY_ID FROM policy_raw"
+
+# Bronze policies: money as numbers, and the policy key.
+BRONZE_POLICIES_SQL = f"SELECT * REPLACE ({_MONEY_REPLACE}) FROM ({_KEYED})"
 
 PARSE_MONEY_COLUMNS_SQL = f"SELECT ID, {_MONEY_REPLACE} FROM policy_raw"
 
-POLICY_SURROGATE_KEY_SQL = f"""
-SELECT ID, CAST(row_number() OVER (ORDER BY {_ALL_COLUMNS_ORDER}) - 1 AS BIGINT) AS POLICY_ID FROM policy_raw"""
+POLICY_SURROGATE_KEY_SQL = f"SELECT ID, POLICY_ID FROM ({_KEYED})"
 
 ONE_ROW_PER_PERSON_SQL = f"""
 SELECT ID, min(POLICY_ID) AS POLICY_ID, count(*) AS n_policies FROM ({BRONZE_POLICIES_SQL}) GROUP BY ID"""
