@@ -2,10 +2,10 @@
 
 Items are searched by overlapping windows that begin every few bytes. A window with k edits
 still shares a known number of its character q-grams with the text, all on nearby
-diagonals (text position minus item position). So every text position whose q-gram occurs
-in an item is counted in two overlapping bands of diagonals. In bands that reach the
-bound it is counted again for each window, and a banded alignment decides on the windows
-that reach it too. No window within the edit budget is missed, so neither is any passage
+diagonals (text position minus item position). So the q-grams of a text that occur in an
+item are counted in two overlapping bands of diagonals, whole stretches at once where the same
+items share them. In bands that reach the bound they are counted again for each window, and a
+banded alignment decides on the windows that reach it too. No window within the edit budget is missed, so neither is any passage
 that is longer than a window by the distance between two, wherever it begins. Items too
 short for that are matched exactly, as whole words.
 """
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 GRAM = 12  # bytes; long enough to be rare by chance
 FILTER_BITS = 20
 TEXT_AT_ONCE = 1 << 20
-ALIGNED_AT_ONCE = 1 << 15
+MATCHES_AT_ONCE = 1 << 22
+BANDS_AT_ONCE = 1 << 16
+ALIGNED_AT_ONCE = 1 << 13
 _HIT = pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("edits", pa.int64())])
 
 
@@ -47,8 +49,9 @@ def _slot(gram: np.ndarray) -> np.ndarray:
 @dataclass
 class Windows:
     """The windows of benchmark items: per item its id, first byte in ``text``, last window's
-    start, and its windows' length and edit budget; and the sorted distinct q-grams with
-    the (item, place) pairs where each occurs."""
+    start, and its windows' length and edit budget; the sorted distinct q-grams with the
+    (item, place) pairs where each occurs; and the q-gram that follows it at every one of these
+    and occurs nowhere else, if there is one (else -1)."""
 
     item: np.ndarray
     text: np.ndarray
@@ -61,6 +64,7 @@ class Windows:
     first: np.ndarray
     owner: np.ndarray
     place: np.ndarray
+    follower: np.ndarray
     met: np.ndarray
 
     @classmethod
@@ -74,17 +78,22 @@ class Windows:
         place = np.concatenate([*(np.arange(len(x)) for x in found), np.zeros(0, np.int64)]).astype(np.int64)
         order = np.argsort(gram, kind="stable")
         distinct, first = np.unique(gram[order], return_index=True)
+        number = np.searchsorted(distinct, gram)
+        after = np.where(np.append(owner[1:] == owner[:-1], np.zeros(min(1, len(owner)), bool)), np.append(number[1:], number[:1]), -1)[order]
+        times = np.diff(np.append(first, len(gram)))
+        follower = np.minimum.reduceat(after, first) if len(first) else after
+        follower = np.where((follower == np.maximum.reduceat(after, first)) & (times[follower] == times), follower, -1) if len(first) else after
         met = np.zeros(1 << FILTER_BITS, bool)
         met[_slot(distinct)] = True
         # At most as many edits as leave one shared q-gram for certain.
         budget = np.minimum((edit_share * lengths).astype(np.int64), lengths // GRAM - 1)
         return cls(
             np.array([item_id for item_id, _ in items], np.int64), np.concatenate([*texts, np.zeros(0, np.uint8)]), np.cumsum(sizes) - sizes,
-            sizes - lengths, lengths, budget, step, distinct, np.append(first, len(gram)), owner[order], place[order], met)
+            sizes - lengths, lengths, budget, step, distinct, np.append(first, len(gram)), owner[order], place[order], follower, met)
 
-    def candidates(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Windows, as item and start, and the text positions at which bands that reach the
-        q-gram bound begin."""
+    def runs(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where stretches of the text begin that occur in the items, all their q-grams in the same ones;
+        the first q-gram of each, and how many there are."""
         none = np.zeros(0, np.int64)
         if len(text) < GRAM or not len(self.gram):
             return none, none, none
@@ -93,49 +102,91 @@ class Windows:
         k = np.minimum(np.searchsorted(self.gram, gram[at]), len(self.gram) - 1)
         same = self.gram[k] == gram[at]
         at, k = at[same], k[same]
-        times = self.first[k + 1] - self.first[k]
+        first = np.flatnonzero(np.append(np.ones(min(1, len(at)), bool), (at[1:] != at[:-1] + 1) | (self.follower[k[:-1]] != k[1:])))
+        return at[first], k[first], np.diff(np.append(first, len(at)))
+
+    def candidates(self, size: int, at: np.ndarray, k: np.ndarray, run: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """From the runs of a text of ``size`` bytes: windows, as item and start, and the text positions
+        at which bands that reach the q-gram bound begin."""
         if not len(at):
-            return none, none, none
+            return
+        times = self.first[k + 1] - self.first[k]
         entry = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(self.first[k], times)
-        item, place = self.owner[entry], self.place[entry]
+        item, place, run = self.owner[entry], self.place[entry], np.repeat(run, times)
         width, least = np.maximum(self.budget, 1), self.length + 1 - GRAM * (self.budget + 1)
         longest = int((self.last + self.length).max())
-        bands = len(text) + longest + 2
+        bands = size + longest + 2
         band = item * bands + (np.repeat(at, times) - place + longest) // width[item] + 1  # never negative
         # A band holds its own diagonals and the next ones: any two neighbours overlap.
-        band, place = np.concatenate((band, band - 1)), np.concatenate((place, place))
-        own, member, count = np.unique(band, return_inverse=True, return_counts=True)
-        enough = count >= least[own // bands]
-        rank = np.cumsum(enough) - 1
-        hits = np.sort(rank[member[enough[member]]] * longest + place[enough[member]])
-        own = own[enough]
-        # The windows of each item with such a band, and the q-grams that each has there.
-        item = own // bands
-        windows = -(-self.last[item] // self.step) + 1
-        rank = np.repeat(np.arange(len(own)), windows)
-        start = np.minimum((np.arange(len(rank)) - np.repeat(np.cumsum(windows) - windows, windows)) * self.step, self.last[item[rank]])
-        item, low = item[rank], rank * longest + start
-        enough = np.searchsorted(hits, low + self.length[item] - GRAM, "right") - np.searchsorted(hits, low) >= least[item]
-        item, start, rank = item[enough], start[enough], rank[enough]
-        return item, start, (own[rank] % bands - 1) * width[item] - longest + start
+        band, place, run = np.concatenate((band, band - 1)), np.concatenate((place, place)), np.concatenate((run, run))
+        order = np.argsort(band, kind="stable")
+        band, place, run = band[order], place[order], run[order]
+        first = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
+        each = np.diff(np.append(first, len(band)))
+        enough = np.add.reduceat(run, first) >= least[band[first] // bands]
+        first, each = first[enough], each[enough]
+        for some in range(0, len(first), BANDS_AT_ONCE):
+            own, runs = band[first[some : some + BANDS_AT_ONCE]], each[some : some + BANDS_AT_ONCE]
+            rank = np.repeat(np.arange(len(own)), runs)
+            member = np.arange(len(rank)) - np.repeat(np.cumsum(runs) - runs, runs) + np.repeat(first[some : some + BANDS_AT_ONCE], runs)
+            begin = np.sort(rank * longest + place[member])
+            end = np.sort(rank * longest + place[member] + run[member])
+            # The windows of each item with such a band, and the q-grams that each has there.
+            item = own // bands
+            windows = -(-self.last[item] // self.step) + 1
+            rank = np.repeat(np.arange(len(own)), windows)
+            start = np.minimum((np.arange(len(rank)) - np.repeat(np.cumsum(windows) - windows, windows)) * self.step, self.last[item[rank]])
+            item, low = item[rank], rank * longest + start
+            enough = _covered(begin, end, low + self.length[item] - GRAM + 1) - _covered(begin, end, low) >= least[item]
+            item, start, rank = item[enough], start[enough], rank[enough]
+            yield item, start, (own[rank] % bands - 1) * width[item] - longest + start
+
+
+def _covered(begin: np.ndarray, end: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """How much of the stretches from ``begin`` to ``end``, each sorted, lies before each x."""
+
+    def before(edge: np.ndarray) -> np.ndarray:
+        n = np.searchsorted(edge, x)
+        return n * x - np.concatenate(([0], np.cumsum(edge)))[n]
+
+    return before(begin) - before(end)
 
 
 def align(patterns: np.ndarray, texts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Row by row, the fewest edits between a pattern and a part of its text that begins among
     the first ``width`` diagonals and stays on them; and the diagonal where that part ends."""
-    step = np.arange(width, dtype=np.int32)
-    cost = np.zeros((len(texts), width + 1), np.int32)
-    cost[:, -1] = patterns.shape[1]  # beyond the band
-    for row in range(patterns.shape[1]):
-        take = cost[:, :-1] + (texts[:, row : row + width] != patterns[:, row, None])
-        skip = cost[:, 1:] + 1
-        cost[:, :-1] = np.minimum.accumulate(np.minimum(take, skip) - step, axis=1) + step
-    return cost[:, :-1].min(axis=1), cost[:, :-1].argmin(axis=1)
+    patterns, texts = np.ascontiguousarray(patterns.T), np.ascontiguousarray(texts.T)
+    length = len(patterns)
+    cost = np.zeros((width + 1, patterns.shape[1]), np.min_scalar_type(length + 2 * width))
+    cost[-1] = length  # beyond the band
+    for row in range(length):
+        now = cost[:-1] + (texts[row : row + width] != patterns[row])
+        np.minimum(now, cost[1:] + 1, out=now)
+        reach = 1
+        while reach < width:  # bytes that only the text has lead to later diagonals
+            now[reach:] = np.minimum(now[reach:], now[:-reach] + reach)
+            reach *= 2
+        cost[:-1] = now
+    return cost[:-1].min(axis=0).astype(np.int64), cost[:-1].argmin(axis=0)
 
 
 def find_passages(text: bytes, windows: Windows) -> list[tuple[int, int, int, int]]:
     """``(item_id, start, end, edits)`` of every window found in a normalized text."""
-    item, offset, start = windows.candidates(np.frombuffer(text, np.uint8))
+    at, k, run = windows.runs(np.frombuffer(text, np.uint8))
+    overlap = 2 * int(windows.length.max(initial=0))
+    if (windows.first[k + 1] - windows.first[k]).sum() > MATCHES_AT_ONCE and len(text) > 4 * overlap:
+        # A text full of phrases that many items share is searched in overlapping halves. Each
+        # gives the hits around which it is whole.
+        half = len(text) // 2
+        border = 2 * half + overlap
+        hits = [hit for hit in find_passages(text[: half + overlap], windows) if hit[1] + hit[2] < border]
+        later = [(item, start + half, end + half, edits) for item, start, end, edits in find_passages(text[half:], windows)]
+        return hits + [hit for hit in later if hit[1] + hit[2] >= border]
+    return [hit for found in windows.candidates(len(text), at, k, run) for hit in _verify(text, windows, *found)]
+
+
+def _verify(text: bytes, windows: Windows, item: np.ndarray, offset: np.ndarray, start: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """The candidates whose alignment keeps the edit budget."""
     hits = []
     for length in np.unique(windows.length[item]):  # nearly all windows have one length
         chosen = np.flatnonzero(windows.length[item] == length)
@@ -144,11 +195,12 @@ def find_passages(text: bytes, windows: Windows) -> list[tuple[int, int, int, in
         width = 4 * reach + 1  # two bands, and the edits' drift to either side
         room = int(length) + width  # a band may begin so far before the text
         padded = np.frombuffer(bytes(room) + text + bytes(2 * room), np.uint8)
+        sliding = np.lib.stride_tricks.sliding_window_view
         for at in range(0, len(chosen), ALIGNED_AT_ONCE):
             same = chosen[at : at + ALIGNED_AT_ONCE]
             begin = start[same] - reach
-            texts = np.lib.stride_tricks.sliding_window_view(padded, length + width)[begin + room]
-            patterns = np.lib.stride_tricks.sliding_window_view(windows.text, length)[windows.begin[item[same]] + offset[same]]
+            texts = sliding(padded, length + width)[begin + room]
+            patterns = sliding(windows.text, length)[windows.begin[item[same]] + offset[same]]
             edits, end = align(patterns, texts, width)
             stop = np.minimum(len(text), begin + end + length)
             near = edits <= budget

@@ -6,7 +6,8 @@ import random
 
 import numpy as np
 
-from riskflow.llm.decontamination import align, find_benchmark_passages
+from riskflow.llm import decontamination
+from riskflow.llm.decontamination import Windows, align, find_benchmark_passages, search_texts
 
 
 def made_up_text(rng: random.Random, words: int) -> str:
@@ -82,6 +83,33 @@ def test_alignment_equals_edit_distance():
         assert got >= min(row) and (min(row) > 0 or got == 0)
 
 
+def test_alignment_without_a_bound_equals_edit_distance():
+    rng = random.Random(11)
+    for _ in range(50):
+        pattern, text = [rng.randrange(3) for _ in range(8)], [rng.randrange(3) for _ in range(17)]
+        row = [0] * (len(text) + 1)
+        for i, c in enumerate(pattern, 1):
+            new = [i]
+            for j, d in enumerate(text, 1):
+                new.append(min(row[j - 1] + (c != d), row[j] + 1, new[-1] + 1))
+            row = new
+        # Bytes around the text that never match leave room for every diagonal.
+        assert align(np.array([pattern], np.uint8), np.array([[9] * 8 + text + [9] * 8], np.uint8), 25)[0][0] == min(row)
+
+
+def test_an_opening_that_all_items_share_is_no_passage(monkeypatch):
+    rng = random.Random(13)
+    opening = made_up_text(rng, 12)[:58].strip()
+    items = [(i, f"{opening} {made_up_text(rng, 25)}".encode()) for i in range(300)]
+    text = " ".join(f"{opening} {made_up_text(rng, 1)}" for _ in range(40)).encode()
+    before = len(text.split())
+    expected = [[{"item_id": 7, "first_word": before, "last_word": before + len(items[7][1].split()) - 1, "edits": 0}]]
+    windows = Windows.build(items, 96, 0.05, 8)
+    assert search_texts([text + b" " + items[7][1]], windows) == expected
+    monkeypatch.setattr(decontamination, "MATCHES_AT_ONCE", 5000)  # search the text in parts
+    assert search_texts([text + b" " + items[7][1]], windows) == expected
+
+
 def test_short_items_are_found_as_whole_words(spark):
     benchmark = spark.createDataFrame([(1, "Who wrote\nDon Juan?"), (2, "42"), (3, " ")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "x who  WROTE don juan? y 42"), (2, "who wrote don juan? or 142"), (3, "wrote don juan?"), (4, None)] * 2, "doc_id long, text string")
