@@ -5,9 +5,9 @@ still shares a known number of its character q-grams with the text, all on nearb
 diagonals (text position minus item position). So the q-grams of a text that occur in an
 item are counted in two overlapping bands of diagonals, whole stretches at once where the same
 items share them. In bands that reach the bound they are counted again for each window, and a
-banded alignment decides on the windows that reach it too. No window within the edit budget is missed, so neither is any passage
-that is longer than a window by the distance between two, wherever it begins. Items too
-short for that are matched exactly, as whole words.
+banded alignment decides on the windows that reach it too. No window within the edit budget
+is missed, so neither is any passage that is longer than a window by the distance between
+two, wherever it begins. Items too short for that are matched exactly, as whole words.
 """
 
 from __future__ import annotations
