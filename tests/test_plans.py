@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from riskflow.operators.claims import claim_events, current_claims, historical_claims, union_claims
+from riskflow.operators.claims import claim_events, claims_fact, current_claims, historical_claims, union_claims
 from riskflow.operators.keys import number_rows
 from riskflow.operators.readings import flag_outliers
 from riskflow.operators.signals import class_bands, classify_by_band
@@ -113,3 +113,11 @@ def test_batch_from_a_database_equals_the_batch_from_files(spark, odd_dir):
     assert first == dict(nightly.nightly_batch_run(spark, odd_dir).collect())
     later = nightly.run_from_database(spark, url, nightly.environment_store(spark, "qa", catalog_prefix=catalog), "2026-03-31", slices=3)
     assert dict(later.collect()) == first | {"run_log": first["run_log"] + 4}
+
+
+def test_the_claims_fact_moves_no_rows(spark, tmp_path):
+    claims = "id AS POLICY_ID, id AS ID, 'x' AS claim_id, current_date() AS claim_date, 1.0D AS claim_amount, 'current' AS claim_type"
+    spark.range(10).selectExpr(*claims.split(", ")).write.parquet(str(tmp_path / "claims"))
+    stored = spark.read.parquet(str(tmp_path / "claims"))
+    plan = _plan(claims_fact(stored, stored))
+    assert "Exchange" not in plan and "Join" not in plan
