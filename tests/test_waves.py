@@ -25,6 +25,13 @@ def test_live_counts_match_reference_sql(spark, data_dir):
     assert_same_rows(waves.live_alarm_counts(spark, data_dir), duckdb_over(data_dir), waves.LIVE_ALARM_COUNTS_SQL)
 
 
+def test_streams_read_a_folder_of_message_files(spark, sample_dir, tmp_path):
+    spark.read.parquet(f"{sample_dir}/telemetry_messages.parquet").repartition(3).write.parquet(f"{tmp_path}/telemetry_messages.parquet")
+    spark.range(3).write.parquet(f"{tmp_path}/telemetry_raw.parquet")  # another table beside it
+    assert rows(waves.live_alarm_counts(spark, str(tmp_path))) == rows(waves.live_alarm_counts(spark, sample_dir)) != []
+    assert stream.stream_quality_counts(spark, str(tmp_path)).first() == stream.stream_quality_counts(spark, sample_dir).first()
+
+
 def test_live_counts_after_restarts(spark, tmp_path):
     # Made-up readings: repeats, a late one, null devices, classes out of range, times that are missing or too large.
     parts = [
