@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,10 +52,16 @@ def odds_by_level(rows: DataFrame, event: Column, factors: Sequence[str]) -> Dat
         effects += [(factor, label, float(model.coefficients[at + i])) for i, label in enumerate(labels)]
         at += len(labels)
     ratios = rows.sparkSession.createDataFrame(effects, "factor string, marked string, effect double")
-    expected = (F.col("n") * vector_to_array("probability")[1]).alias("expected")
+    # The probabilities come from the effects, not from the model: that holds on to the session,
+    # which can't be sent to the executors once it has tagged a job.
+    scored = combined.withColumn("margin", F.lit(float(model.intercept)))
+    for factor, name in zip(factors, named):
+        own = ratios.where(F.col("factor") == factor).select(F.col("marked").alias(name), "effect")
+        scored = scored.join(own, name).withColumn("margin", F.col("margin") + F.col("effect")).drop("effect")
+    expected = (F.col("n") / (1 + F.exp(-F.col("margin")))).alias("expected")
     each = F.array(*[F.struct(F.lit(f).alias("factor"), F.col(x).alias("marked")) for f, x in zip(factors, named)])
     sums = [F.sum("n").alias("policies"), F.sum("events").alias("claims"), F.sum("expected").alias("expected_claims")]
-    scored = model.transform(encoded).select("n", "events", expected, each.alias("each"))
+    scored = scored.select("n", "events", expected, each.alias("each"))
     by_level = scored.select("n", "events", "expected", F.inline("each")).groupBy("factor", "marked").agg(*sums).join(ratios, ["factor", "marked"]).select(
         "factor", F.when(F.col("marked") != "-", F.substr("marked", F.lit(2))).alias("level"), "policies", "claims", "expected_claims",
         F.exp("effect").alias("odds_ratio"))

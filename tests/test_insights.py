@@ -58,3 +58,14 @@ def test_claim_factors_need_both_outcomes(spark):
     rows = spark.createDataFrame([("x", 1), (None, 1)], "use string, flag int")
     assert odds_by_level(rows, F.col("flag") == 1, ["use"]).count() == 0
     assert {r.level for r in odds_by_level(rows.union(rows.withColumn("flag", F.lit(0))), F.col("flag") == 1, ["use"]).collect()} == {"x", None}
+
+
+def test_claim_factors_in_a_session_with_job_tags(spark):
+    rows = spark.createDataFrame([("x", 1), ("x", 1), ("x", 0), (None, 1), (None, 0), (None, 0)], "use string, flag int")
+    spark.addTag("nightly")
+    try:
+        got = {(r.factor, r.level): r for r in odds_by_level(rows, F.col("flag") == 1, ["use"]).collect()}
+    finally:
+        spark.removeTag("nightly")
+    assert {k: (r.policies, r.claims) for k, r in got.items()} == {("use", "x"): (3, 2), ("use", None): (3, 1), ("base", None): (6, 3)}
+    assert all(r.claims - r.expected_claims == pytest.approx(math.log(r.odds_ratio), abs=1e-6) for r in got.values())
