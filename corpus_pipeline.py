@@ -56,7 +56,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences of 2048."""
+    """Place every document's tokens in training sequences of 2048, each piece with its token ids."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         return pack_documents(docs, f.read())
 

@@ -48,3 +48,4 @@ def test_a_failed_run_goes_on_and_every_stage_does_its_part(spark, sample_dir, t
     assert set(pieces["doc_id"]) == set(before.index)
     whole = pieces.groupby("doc_id").agg(length=("length", "sum"), tokens=("doc_tokens", "first"))
     assert (whole["length"] == whole["tokens"]).all()
+    assert (pieces["ids"].map(len) == pieces["length"]).all()

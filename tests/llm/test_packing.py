@@ -50,6 +50,7 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, tokenizer_
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         own = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start)
         assert [r.start for r in own] == list(range(0, len(ids), 100)) and {r.doc_tokens for r in own} == {len(ids)}
+        assert [i for r in own for i in r.ids] == ids.tolist() and all(len(r.ids) == r.length for r in own)
         assert all(zlib.crc32(ids[r.start : r.start + r.length].tobytes()) == r.ids_crc32 for r in own)
     assert sum(r.doc_id == 5 for r in rows) == 2 and sum(r.doc_id is None for r in rows) == 1
     by_sequence: dict[int, list] = {}
