@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 
-from riskflow.llm.repeats import common_prefix_intervals, remove_repeats
+import numpy as np
+import pyarrow as pa
+
+from riskflow.llm.repeats import _collect_keys, _collect_records, _split_records, common_prefix_intervals, remove_repeats, window_keys
 
 
 def plain_removal(docs: list[tuple[int, bytes]], length: int) -> dict[int, tuple]:
@@ -60,3 +63,22 @@ def test_intervals_hold_every_common_prefix():
             if n and (a == 0 or prefix[a] < n) and (b + 1 == len(suffixes) or prefix[b + 1] < n):
                 expected.add((n, a, b))
     assert found == expected
+
+
+def test_records_take_less_room_than_their_text():
+    rng = random.Random(8)
+    words = ["".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(2, 9))) for _ in range(500)]
+    first, most = (1 << 63) - 200, 100  # ids at the end of their range
+    texts = [" ".join(rng.choices(words, k=300)).encode() for _ in range(most)]
+    docs = pa.table({"doc_id": pa.array(range(first, first + most), pa.int64()), "data": texts}).to_batches()
+    keys = [row for batch in _collect_keys(50, 40)(iter(docs)) for row in batch.to_pylist()]
+    assert sum(len(pa.compress(row["ids"], "lz4", asbytes=True)) for row in keys) < 3 * most * 40
+
+    shared = [[{"bucket": b, "keys": (own[own % np.uint64(2) == b] >> np.uint64(32)).astype("<u4").tobytes()} for b in (0, 1)]
+              for own in (window_keys(np.frombuffer(text, np.uint8), 50) for text in texts)]
+    records = list(_collect_records(50, 2)(pa.Table.from_batches(docs).append_column("shared", pa.array(shared)).to_batches()))
+    found = [record for own in _split_records(iter(records)) for ids, starts, sizes, text in own
+             for record in zip(ids.tolist(), starts.tolist(), np.split(text, np.cumsum(sizes)[:-1]))]
+    assert {doc_id for doc_id, _, _ in found} == set(range(first, first + most))
+    assert all(texts[doc_id - first][start : start + len(text)] == text.tobytes() for doc_id, start, text in found)
+    assert sum(batch.nbytes for batch in records) < 0.65 * sum(len(text) for _, _, text in found)
