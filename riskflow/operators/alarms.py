@@ -53,26 +53,35 @@ def alarm_followers(alarms: DataFrame, limit_ms: int = 3_600_000) -> DataFrame:
 
 
 def readings_by_cell(
-    readings: DataFrame, latitude: str = "POSITION_LAT", longitude: str = "POSITION_LON", limit_ms: int = 1_800_000, cells_per_degree: int = 10
+    readings: DataFrame,
+    latitude: str = "POSITION_LAT",
+    longitude: str = "POSITION_LON",
+    limit_ms: int = 1_800_000,
+    cells_per_degree: int = 10,
+    readings_per_task: int = 500_000,
 ) -> DataFrame:
     """Readings, anomalies and devices per map cell, each reading placed at its device's last fix.
 
     A fix is a moment with a valid latitude and longitude; it holds for ``limit_ms``. Readings
     without one count in a row with null cells. ``readings`` needs ``is_anomaly``.
 
-    Readings are first combined per device and moment. A device's time is then cut into slots of
-    ``limit_ms``, and every fix also goes to the next slot, so a busy device spreads over many tasks.
+    A device's time is cut into slots of ``limit_ms``, and positions also go to the next slot, so a
+    busy device spreads over many tasks. Readings are dealt out by slot before they are combined
+    per moment, about ``readings_per_task`` to a task, so a task's memory doesn't grow with the
+    input. They are counted for that first: store them before if they are costly to compute.
     """
-    valid = lambda signal, most: F.min(F.when((F.col("PID") == signal) & F.col("value").between(-most, most), F.col("value")))
-    moments = readings.where("device_id IS NOT NULL AND timestamp IS NOT NULL").groupBy("device_id", "timestamp").agg(
-        F.count(F.lit(1)).alias("readings"), F.count_if("is_anomaly").alias("anomalies"), valid(latitude, 90).alias("lat"), valid(longitude, 180).alias("lon"))
-    fix = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("timestamp", "lat", "lon"))
+    valid = lambda signal, most: F.when((F.col("PID") == signal) & F.col("value").between(-most, most), F.col("value"))
+    known = readings.where("device_id IS NOT NULL AND timestamp IS NOT NULL").select(
+        "device_id", "timestamp", "is_anomaly", valid(latitude, 90).alias("lat"), valid(longitude, 180).alias("lon"))
     own = _slot(F.col("timestamp"), limit_ms)
-    place = lambda slot, counts: F.struct(slot.alias("slot"), F.lit(counts).alias("own"))
-    copies = F.when(F.col("fix").isNotNull(), F.array(place(own, True), place(own + limit_ms, False))).otherwise(F.array(place(own, True)))
-    placed = moments.withColumn("fix", fix).select("device_id", "timestamp", "readings", "anomalies", "fix", F.inline(copies))
+    slots = F.when(F.coalesce("lat", "lon").isNotNull(), F.array(own, own + limit_ms)).otherwise(F.array(own))
+    tasks = 1 + readings.count() // readings_per_task
+    placed = known.select("*", F.explode(slots).alias("slot")).repartition(tasks, "device_id", "slot")
+    moments = placed.groupBy("device_id", "slot", "timestamp").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if("is_anomaly").alias("anomalies"), F.min("lat").alias("lat"), F.min("lon").alias("lon"))
+    fix = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("timestamp", "lat", "lon"))
     so_far = Window.partitionBy("device_id", "slot").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    located = placed.withColumn("fix", F.last("fix", ignorenulls=True).over(so_far)).where("own")
+    located = moments.withColumn("fix", F.last(fix, ignorenulls=True).over(so_far)).where(F.col("slot") == own)
     cell = lambda part: F.when(
         F.col("timestamp") - F.col("fix.timestamp") <= limit_ms, F.floor(F.col(f"fix.{part}") * cells_per_degree).cast("int"))
     per_device = located.groupBy(cell("lat").alias("lat_cell"), cell("lon").alias("lon_cell"), "device_id").agg(

@@ -43,6 +43,17 @@ def test_readings_stay_at_the_last_fix_for_half_an_hour(spark):
     assert got == {(471, -86): (6, 1, 1), (None, None): (5, 1, 2)}
 
 
+def test_readings_are_dealt_out_before_they_are_combined(spark):
+    rows = [(f"d{i % 3}", i * MINUTE, pid, float(i % 50), i % 7 == 0) for i in range(100) for pid in ("POSITION_LAT", "POSITION_LON", "RPM")]
+    readings = spark.createDataFrame(rows, "device_id string, timestamp long, PID string, value double, is_anomaly boolean")
+    dealt = readings_by_cell(readings, readings_per_task=20)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("REPARTITION_BY_NUM")
+    assert "Aggregate" in above and "Aggregate" not in below  # no task combines a whole input split
+    assert above.rstrip(", ").endswith(" 16)")
+    assert sorted(dealt.collect()) == sorted(readings_by_cell(readings).collect())
+
+
 def test_claim_factors_fit_best(spark, data_dir):
     rows = insights.claim_risk_factors(spark, data_dir).collect()
     base = [r for r in rows if r.factor == "base"]
